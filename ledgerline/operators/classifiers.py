@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.features import FEATURES, hash_bucket
+from ledgerline.sources.tables import ensure_checkpoint_dir
 
 
 # ---------------------------------------------------------------- helpers
@@ -580,3 +581,74 @@ def classification_scores(predictions: DataFrame, model: str) -> DataFrame:
     return spark.createDataFrame(
         [row], "model string, n bigint, accuracy double, balanced_accuracy double, weighted_f1 double"
     )
+
+
+def knn_classifier(features_df: DataFrame, k: int = 5, radius: float = 0.5, max_rounds: int = 40) -> DataFrame:
+    """Vote of the ``k`` nearest training rows (standardised Euclidean distance), exact.
+
+    Pairs are never formed between all test and training rows. Training rows are
+    reduced to distinct vectors with per-label counts, test rows to distinct
+    vectors; both are placed on a grid of cell size ``radius``. Each test vector
+    is joined (an equi-join on cell ids) with the training vectors of its own
+    and the adjacent cells, which contain every training row within ``radius``.
+    A test vector with at least ``k`` training rows within ``radius`` is done: its
+    k nearest are among them. The others retry with the radius doubled. Among
+    equally distant rows the smaller label is taken first, which is one valid
+    choice of neighbours; the vote's ties go to the smaller label.
+    """
+    from itertools import product
+
+    from pyspark.sql import Window
+
+    train, test = split_complete(features_df)
+    scaler = fit_scaler(train)
+    feats = list(FEATURES)
+    ensure_checkpoint_dir(features_df.sparkSession)
+    train_vecs = scaler.apply(train).groupBy(*feats, "label").agg(F.count(F.lit(1)).alias("cnt")).persist()
+    total = train_vecs.agg(F.sum("cnt")).first()[0] or 0
+    need = min(k, total)
+    queries = scaler.apply(test).select(*feats).distinct().withColumn(
+        "qid", F.xxhash64(*[F.col(f) for f in feats])
+    ).persist()
+    offsets = F.explode(F.array(*[
+        F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in product((-1, 0, 1), repeat=len(feats))
+    ]))
+    votes_parts = []
+    done_ids = None
+    r = radius
+    for _ in range(max_rounds):
+        if need == 0:
+            break
+        pending = queries if done_ids is None else queries.join(done_ids, "qid", "left_anti")
+        cells_t = train_vecs.select(
+            *[F.col(f).alias(f"t_{f}") for f in feats], "label", "cnt",
+            *[F.floor(F.col(f) / r).alias(f"c{i}") for i, f in enumerate(feats)],
+        )
+        probe = pending.select("qid", *feats, offsets.alias("o")).select(
+            "qid", *feats, *[(F.floor(F.col(f) / r) + F.col(f"o.o{i}")).alias(f"c{i}") for i, f in enumerate(feats)]
+        )
+        dist = F.sqrt(sum(((F.col(f) - F.col(f"t_{f}")) ** 2 for f in feats), F.lit(0.0)))
+        cand = probe.join(cells_t, [f"c{i}" for i in range(len(feats))]).select("qid", "label", "cnt", dist.alias("d"))
+        cand = cand.where(F.col("d") <= F.lit(r)).checkpoint(eager=True)
+        done = cand.groupBy("qid").agg(F.sum("cnt").alias("n")).where(F.col("n") >= need).select("qid")
+        w = Window.partitionBy("qid").orderBy("d", "label").rowsBetween(Window.unboundedPreceding, -1)
+        picked = (
+            cand.join(done, "qid", "left_semi")
+            .withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
+            .withColumn("take", F.greatest(F.lit(0), F.least(F.col("cnt"), F.lit(need) - F.col("before"))))
+            .groupBy("qid", "label").agg(F.sum("take").alias("votes"))
+        )
+        votes_parts.append(picked.checkpoint(eager=True))
+        done_ids = (done if done_ids is None else done_ids.unionByName(done)).checkpoint(eager=True)
+        if queries.join(done_ids, "qid", "left_anti").isEmpty():
+            break
+        r *= 2.0
+    votes = votes_parts[0]
+    for p in votes_parts[1:]:
+        votes = votes.unionByName(p)
+    best = Window.partitionBy("qid").orderBy(F.col("votes").desc(), F.col("label"))
+    winners = votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select(
+        "qid", F.col("label").alias("prediction")
+    )
+    scaled_test = scaler.apply(test).withColumn("qid", F.xxhash64(*[F.col(f) for f in feats]))
+    return scaled_test.join(winners, "qid").select("eval_id", "label", F.col("prediction").cast("int"))

@@ -56,6 +56,7 @@ bagged_trees = _model(clf.bagged_trees)
 boosted_trees = _model(clf.boosted_trees)
 adaboost = _model(clf.adaboost)
 calibrated_classifier = _model(clf.calibrated_classifier)
+knn_classifier = _model(clf.knn_classifier)
 
 LEADERBOARD_MODELS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "gaussian_nb": clf.gaussian_nb,
@@ -74,6 +75,7 @@ LEADERBOARD_MODELS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "ridge_classifier_cv": clf.ridge_classifier_cv,
     "calibrated_classifier": clf.calibrated_classifier,
     "adaboost": clf.adaboost,
+    "knn_classifier": clf.knn_classifier,
 }
 
 
