@@ -16,8 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Missing-parent value sets up to this size are broadcast to find the child rows.
-BROADCAST_KEYS = 200_000
 AUDIT = ("created_by", "modified_by")
 
 
@@ -147,43 +145,62 @@ def _parent_keys(parent: DataFrame, key: str = "id") -> DataFrame:
     return parent.select(F.col(key).alias("_parent")).where(F.col("_parent").isNotNull())
 
 
-def missing_parent_rows(child: DataFrame, spec: TableSpec, column: str, parent: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL ``column`` names no parent ``id``.
+def reference_cells(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
+    """``(table_name, row_id, column_name, parent_table, value)`` for every non-NULL reference.
 
-    The distinct child values are checked first (copies and hot values collapse
-    map-side), so the anti join sees each value once; the few missing values
-    are then matched back to the child rows, broadcast when their count is small.
+    One scan per child table: its reference columns are exploded into rows, with
+    the value as text so references of every key type share one column.
     """
-    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    missing = values.join(_parent_keys(parent), F.col("_v") == F.col("_parent"), "left_anti")
-    n_missing = missing.count()
-    if n_missing == 0:
-        return child.select(
-            F.lit(spec.name).alias("table_name"), _text(F.col(spec.key)).alias("row_id"),
-            F.lit(column).alias("column_name"), _text(F.col(column)).alias("missing_value"),
-        ).limit(0)
-    side = F.broadcast(missing) if n_missing <= BROADCAST_KEYS else missing
-    rows = child.join(side, F.col(column) == F.col("_v"), "left_semi")
-    return rows.select(
-        F.lit(spec.name).alias("table_name"),
-        _text(F.col(spec.key)).alias("row_id"),
-        F.lit(column).alias("column_name"),
-        _text(F.col(column)).alias("missing_value"),
-    )
-
-
-def foreign_key_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
-    """One row per (table_name, row_id, column_name, missing_value) with its count of child rows."""
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for s in specs:
         if s.name not in tables:
             continue
-        for column, parent in s.references:
-            if parent in tables and column in tables[s.name].columns:
-                parts.append(missing_parent_rows(tables[s.name], s, column, tables[parent]))
-    rows = _union(parts, spark, "table_name string, row_id string, column_name string, missing_value string")
-    return rows.groupBy("table_name", "row_id", "column_name", "missing_value").agg(
+        df = tables[s.name]
+        refs = [(c, p) for c, p in s.references if p in tables and c in df.columns]
+        if not refs:
+            continue
+        cells = F.filter(
+            F.array(*[
+                F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("parent_table"),
+                                                      _text(F.col(c)).alias("value")))
+                for c, p in refs
+            ]),
+            lambda x: x.isNotNull(),
+        )
+        parts.append(
+            df.select(F.lit(s.name).alias("table_name"), _text(F.col(s.key)).alias("row_id"), F.explode(cells).alias("r"))
+            .select("table_name", "row_id", "r.column_name", "r.parent_table", "r.value")
+        )
+    return _union(parts, spark, "table_name string, row_id string, column_name string, parent_table string, value string")
+
+
+def parent_key_cells(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
+    """``(parent_table, value)``: every non-NULL key of every referenced table, as text."""
+    spark = next(iter(tables.values())).sparkSession
+    parents = sorted({p for s in specs for _, p in s.references if p in tables})
+    parts = [
+        _parent_keys(tables[p]).select(F.lit(p).alias("parent_table"), _text(F.col("_parent")).alias("value"))
+        for p in parents
+    ]
+    return _union(parts, spark, "parent_table string, value string")
+
+
+def foreign_key_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
+    """One row per (table_name, row_id, column_name, missing_value) with its count of child rows.
+
+    All references are checked together. The distinct referenced values are
+    compared with the parent keys first (copies and hot values collapse in the
+    map-side distinct), so the anti join sees each value once; the missing
+    values are then matched back to the child rows. Adaptive execution broadcasts
+    the missing values when they turn out small and splits skewed partitions
+    otherwise.
+    """
+    cells = reference_cells(tables, specs)
+    values = cells.select("parent_table", "value").distinct()
+    missing = values.join(parent_key_cells(tables, specs), ["parent_table", "value"], "left_anti")
+    rows = cells.join(missing, ["parent_table", "value"], "left_semi")
+    return rows.groupBy("table_name", "row_id", "column_name", F.col("value").alias("missing_value")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
 
