@@ -8,8 +8,9 @@ the row itself. The model scores every copy with column expressions; each copy
 is encoded as "same bin as the row" per feature and weighted by an exponential
 kernel on its distance from the row. The weighted ridge regression of the top
 class probability on that encoding is solved per row from a handful of sums:
-Spark reduces the copies to those sums in one grouped aggregation, and a small
-``applyInPandas`` step solves one (features + 1)-sized system per row.
+Spark reduces the copies to those sums in one grouped aggregation, and a
+``mapInPandas`` step solves one (features + 1)-sized system per row, a batch of
+rows at a time.
 
 Random numbers are hashes of (seed, row, copy, feature), so results do not
 depend on partitioning or retries.
@@ -108,6 +109,10 @@ def explain_rows(
     label_array = list(labels)
     names = list(features)
 
+    def solve_batches(batches):
+        for pdf in batches:
+            yield solve(pdf)
+
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, r in pdf.iterrows():
@@ -127,4 +132,4 @@ def explain_rows(
         return pd.DataFrame(out, columns=["row_id", "class", "feature", "bin", "weight", "intercept"])
 
     schema = "row_id long, class int, feature string, bin int, weight double, intercept double"
-    return sums.groupBy("row_id").applyInPandas(solve, schema)
+    return sums.mapInPandas(solve_batches, schema)

@@ -67,34 +67,33 @@ def case_increments_table(spark: SparkSession, work_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ daily active users
 
 
-def update_daily_active_users(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> None:
+def update_daily_active_users(
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, lateness: str = "8 days"
+) -> None:
     """Consume newly landed sessions and bring the per-day distinct member counts up to date.
 
-    The log is partitioned by day and holds one row per (day, member) and batch,
-    so a batch recomputes only the days its rows fall on, and a row that arrives
-    days after later sessions still lands in its own day. The state read per
-    batch is bounded by the touched days, not by the history.
+    The stream keeps, as Structured Streaming state, the (day, member) pairs it
+    has seen, with a watermark on the day: a session arriving up to ``lateness``
+    after later sessions still counts, and pairs of days older than the
+    watermark leave the state, which keeps it bounded. Only first-seen pairs
+    reach the change log (partitioned by day), so a day's count is the number of
+    its logged pairs with a member, recomputed for the days a batch touched.
     """
     log_dir, result_dir, checkpoint = _dirs(work_dir)
 
     def reduce(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("member_id").isNotNull())
-            .select(F.to_date("created_at").alias("bucket"), "member_id")
-            .distinct()
-        )
+        return batch.select(F.to_date("day_ts").alias("bucket"), "member_id")
 
     def recompute(log: DataFrame) -> DataFrame:
-        return log.groupBy("bucket").agg(F.count_distinct("member_id").alias("DAU"))
+        return log.groupBy("bucket").agg(F.count("member_id").alias("DAU"))
 
-    def reduce_with_days(batch: DataFrame) -> DataFrame:
-        pairs = reduce(batch)
-        days = batch.select(F.to_date("created_at").alias("bucket")).distinct()
-        # Days whose sessions all lack a member still get a row (with no member).
-        return days.join(pairs, "bucket", "left")
-
-    handler = LoggedRecompute(log_dir, result_dir, reduce_with_days, recompute)
-    run_until_caught_up(_stream(spark, source, SESSION_SCHEMA, files_per_batch), handler, checkpoint)
+    pairs = (
+        _stream(spark, source, SESSION_SCHEMA, files_per_batch)
+        .select(F.date_trunc("day", F.col("created_at")).cast("timestamp").alias("day_ts"), "member_id")
+        .withWatermark("day_ts", lateness)
+        .dropDuplicates(["day_ts", "member_id"])
+    )
+    run_until_caught_up(pairs, LoggedRecompute(log_dir, result_dir, reduce, recompute), checkpoint)
 
 
 def daily_active_users_table(spark: SparkSession, work_dir: str) -> DataFrame:
