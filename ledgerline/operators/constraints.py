@@ -145,11 +145,12 @@ def _parent_keys(parent: DataFrame, key: str = "id") -> DataFrame:
     return parent.select(F.col(key).alias("_parent")).where(F.col("_parent").isNotNull())
 
 
-def reference_cells(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
-    """``(table_name, row_id, column_name, parent_table, value)`` for every non-NULL reference.
+def reference_cells(tables: Mapping[str, DataFrame], parent: str, specs=SHOP_SPECS) -> DataFrame:
+    """``(table_name, row_id, column_name, value)`` for every non-NULL reference to ``parent``.
 
-    One scan per child table: its reference columns are exploded into rows, with
-    the value as text so references of every key type share one column.
+    One scan per child table: its columns referring to ``parent`` are exploded
+    into rows, with the value as text so references of every key type share one
+    column.
     """
     spark = next(iter(tables.values())).sparkSession
     parts = []
@@ -157,49 +158,41 @@ def reference_cells(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFr
         if s.name not in tables:
             continue
         df = tables[s.name]
-        refs = [(c, p) for c, p in s.references if p in tables and c in df.columns]
-        if not refs:
+        cols = [c for c, p in s.references if p == parent and c in df.columns]
+        if not cols:
             continue
         cells = F.filter(
             F.array(*[
-                F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("parent_table"),
-                                                      _text(F.col(c)).alias("value")))
-                for c, p in refs
+                F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), _text(F.col(c)).alias("value")))
+                for c in cols
             ]),
             lambda x: x.isNotNull(),
         )
         parts.append(
             df.select(F.lit(s.name).alias("table_name"), _text(F.col(s.key)).alias("row_id"), F.explode(cells).alias("r"))
-            .select("table_name", "row_id", "r.column_name", "r.parent_table", "r.value")
+            .select("table_name", "row_id", "r.column_name", "r.value")
         )
-    return _union(parts, spark, "table_name string, row_id string, column_name string, parent_table string, value string")
-
-
-def parent_key_cells(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
-    """``(parent_table, value)``: every non-NULL key of every referenced table, as text."""
-    spark = next(iter(tables.values())).sparkSession
-    parents = sorted({p for s in specs for _, p in s.references if p in tables})
-    parts = [
-        _parent_keys(tables[p]).select(F.lit(p).alias("parent_table"), _text(F.col("_parent")).alias("value"))
-        for p in parents
-    ]
-    return _union(parts, spark, "parent_table string, value string")
+    return _union(parts, spark, "table_name string, row_id string, column_name string, value string")
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
     """One row per (table_name, row_id, column_name, missing_value) with its count of child rows.
 
-    All references are checked together. The distinct referenced values are
-    compared with the parent keys first (copies and hot values collapse in the
-    map-side distinct), so the anti join sees each value once; the missing
-    values are then matched back to the child rows. Adaptive execution broadcasts
-    the missing values when they turn out small and splits skewed partitions
-    otherwise.
+    References are checked per parent table: the distinct referenced values are
+    compared with the parent's keys first (copies and hot values collapse in the
+    map-side distinct), so the anti join sees each value once; the missing values
+    are then matched back to the child rows. Adaptive execution broadcasts a
+    side that turns out small and splits skewed partitions otherwise.
     """
-    cells = reference_cells(tables, specs)
-    values = cells.select("parent_table", "value").distinct()
-    missing = values.join(parent_key_cells(tables, specs), ["parent_table", "value"], "left_anti")
-    rows = cells.join(missing, ["parent_table", "value"], "left_semi")
+    spark = next(iter(tables.values())).sparkSession
+    parents = sorted({p for s in specs if s.name in tables for _, p in s.references if p in tables})
+    parts = []
+    for parent in parents:
+        cells = reference_cells(tables, parent, specs)
+        keys = _parent_keys(tables[parent]).select(_text(F.col("_parent")).alias("value"))
+        missing = cells.select("value").distinct().join(keys, "value", "left_anti")
+        parts.append(cells.join(missing, "value", "left_semi"))
+    rows = _union(parts, spark, "table_name string, row_id string, column_name string, value string")
     return rows.groupBy("table_name", "row_id", "column_name", F.col("value").alias("missing_value")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
