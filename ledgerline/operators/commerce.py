@@ -225,3 +225,16 @@ def order_payment_reconciliation(orders: DataFrame, payments: DataFrame, status:
         .otherwise("under")
     )
     return out.select("order_id", "member_id", "total", "paid", state.alias("state"))
+
+
+def completed_revenue_by_day(payments: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """``(day, payments, amount, paying_members)`` over payments in ``status``, per calendar day."""
+    return (
+        payments.where(F.col("status") == F.lit(status))
+        .groupBy(F.to_date("created_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("amount").alias("amount"),
+            F.count_distinct("member_id").alias("paying_members"),
+        )
+    )

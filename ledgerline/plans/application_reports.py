@@ -201,3 +201,18 @@ SELECT source_file, line_no,
        CAST(ROW_NUMBER() OVER (ORDER BY landed_at, source_file, line_no) AS BIGINT) AS serial
 FROM applications
 """
+
+
+def rejection_reasons_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected applications per landing hour and first failed rule, for monitoring the hourly job."""
+    annotated = apps.annotate_applications(_applications(spark, root)).where(F.col("unsuccessful"))
+    return annotated.groupBy(
+        F.date_trunc("hour", F.col("landed_at")).alias("landed_hour"), "unsuccessful_reason"
+    ).agg(F.count(F.lit(1)).alias("applications"))
+
+
+REJECTION_REASONS_BY_HOUR_SQL = ANNOTATED_APPLICATIONS_SQL + """
+SELECT date_trunc('hour', landed_at) AS landed_hour, unsuccessful_reason, COUNT(*) AS applications
+FROM annotated WHERE unsuccessful
+GROUP BY 1, 2
+"""

@@ -136,3 +136,16 @@ SELECT o.id AS order_id, o.member_id, o.total,
 FROM shop_orders o LEFT JOIN paid ON paid.order_id = o.id
 WHERE o.total IS NULL OR COALESCE(paid.s, 0) <> o.total
 """
+
+
+def completed_revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of payment: completed payments, their amount and the distinct paying members."""
+    return commerce.completed_revenue_by_day(read_table(spark, root, "payments"))
+
+
+COMPLETED_REVENUE_BY_DAY_SQL = """
+SELECT CAST(created_at AS DATE) AS day, COUNT(*) AS payments, SUM(amount) AS amount,
+       COUNT(DISTINCT member_id) AS paying_members
+FROM payments WHERE status = 'completed'
+GROUP BY 1
+"""

@@ -20,6 +20,7 @@ CASES = [
     (r.age_check, r.AGE_CHECK_SQL),
     (r.membership_ids, r.MEMBERSHIP_IDS_SQL),
     (r.application_serial_numbers, r.APPLICATION_SERIAL_NUMBERS_SQL),
+    (r.rejection_reasons_by_hour, r.REJECTION_REASONS_BY_HOUR_SQL),
 ]
 
 

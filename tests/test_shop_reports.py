@@ -17,6 +17,7 @@ CASES = [
     (r.weekly_active_users, r.WEEKLY_ACTIVE_USERS_SQL, False),
     (r.monthly_active_users, r.MONTHLY_ACTIVE_USERS_SQL, False),
     (r.order_payment_reconciliation, r.ORDER_PAYMENT_RECONCILIATION_SQL, False),
+    (r.completed_revenue_by_day, r.COMPLETED_REVENUE_BY_DAY_SQL, False),
 ]
 
 
