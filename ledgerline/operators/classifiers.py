@@ -436,49 +436,120 @@ def boosted_trees(features_df: DataFrame, rounds: int = 20, seed: int = 42) -> D
     return _mllib_predict(ovr.fit(tr), _assemble(test))
 
 
-def _stump(model) -> tuple[int | None, float, float, float]:
-    """``(feature index, threshold, left label, right label)`` of a depth-one tree (index None: a leaf)."""
-    root = model._java_obj.rootNode()
-    if not hasattr(root, "split") or root.numDescendants() == 0:
-        return None, 0.0, float(root.prediction()), float(root.prediction())
-    split = root.split()
-    return (int(split.featureIndex()), float(split.threshold()),
-            float(root.leftChild().prediction()), float(root.rightChild().prediction()))
+def _split_candidates(train: DataFrame, features: Sequence[str], max_bins: int) -> dict[str, list[float]]:
+    """Up to ``max_bins - 1`` thresholds per feature, from a quantile sketch (all values when few)."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    row = train.agg(*[F.percentile_approx(f, probs, 10 * max_bins).alias(f) for f in features]).first()
+    return {f: sorted(set(row[f] or [])) for f in features}
+
+
+def _bin_columns(features: Sequence[str], cuts: dict[str, list[float]]) -> list[Column]:
+    """Per feature, the number of thresholds below the value (its bin)."""
+    return [
+        sum(((F.col(f) > F.lit(t)).cast("int") for t in cuts[f]), F.lit(0)).alias(f"_b{i}")
+        for i, f in enumerate(features)
+    ]
+
+
+def _weighted_bins(data: DataFrame, features: Sequence[str], stumps: list, n_bins: int):
+    """Weighted label totals per (feature, bin) of rows carrying ``_b<i>`` bin columns.
+
+    One stage without a shuffle: every task turns its rows into weights with
+    NumPy (exp of the summed weights of the stumps that misclassify the row) and
+    returns a features x bins x labels histogram; the histograms are added up.
+    """
+    import pandas as pd
+
+    d = len(features)
+    rules = [(st[0], st[1], st[2], st[3], a) for st, a in stumps]
+
+    def histograms(batches):
+        for pdf in batches:
+            y = pdf["label"].to_numpy()
+            log_w = np.zeros(len(pdf))
+            for index, threshold, left, right, a in rules:
+                if index is None:
+                    pred = np.full(len(pdf), left)
+                else:
+                    pred = np.where(pdf[features[index]].to_numpy() <= threshold, left, right)
+                log_w += a * (pred != y)
+            w = np.exp(log_w)
+            out = []
+            for i in range(d):
+                key = pdf[f"_b{i}"].to_numpy() * 1000 + y
+                sums = pd.Series(w).groupby(key).sum()
+                out += [(i, int(k) // 1000, int(k) % 1000, float(v)) for k, v in sums.items()]
+            yield pd.DataFrame(out, columns=["f", "b", "label", "w"])
+
+    rows = data.mapInPandas(histograms, "f int, b int, label int, w double").collect()
+    table: dict[tuple[int, int], dict[int, float]] = {}
+    for r in rows:
+        cell = table.setdefault((r["f"], r["b"]), {})
+        cell[r["label"]] = cell.get(r["label"], 0.0) + r["w"]
+    return table
+
+
+def _best_stump(table, features: Sequence[str], cuts: dict[str, list[float]], labels: list[int]):
+    """The depth-one Gini split with the largest impurity decrease: (feature, threshold, left, right, error)."""
+
+    def gini(counts):
+        tot = sum(counts.values())
+        return 0.0 if tot <= 0 else 1.0 - sum((c / tot) ** 2 for c in counts.values())
+
+    def majority(counts):
+        return max(labels, key=lambda lab: (counts.get(lab, 0.0), -lab))
+
+    total: dict[int, float] = {}
+    for (fi, _), cnt in table.items():
+        if fi == 0:
+            for lab, w in cnt.items():
+                total[lab] = total.get(lab, 0.0) + w
+    n = sum(total.values())
+    best = None
+    for fi, f in enumerate(features):
+        left: dict[int, float] = {}
+        for b in range(len(cuts[f])):
+            for lab, w in table.get((fi, b), {}).items():
+                left[lab] = left.get(lab, 0.0) + w
+            right = {lab: total.get(lab, 0.0) - left.get(lab, 0.0) for lab in total}
+            nl, nr = sum(left.values()), sum(right.values())
+            if nl <= 0 or nr <= 0:
+                continue
+            impurity = (nl * gini(left) + nr * gini(right)) / n
+            if best is None or impurity < best[0] - 1e-12:
+                lp, rp = majority(left), majority(right)
+                err = (nl - left.get(lp, 0.0) + nr - right.get(rp, 0.0)) / n
+                best = (impurity, fi, cuts[f][b], lp, rp, err)
+    if best is None:
+        lab = majority(total)
+        return None, 0.0, lab, lab, (n - total.get(lab, 0.0)) / n if n else 0.0
+    return best[1:]
 
 
 def _stump_prediction(stump, features: Sequence[str] = FEATURES) -> Column:
-    index, threshold, left, right = stump
+    index, threshold, left, right, _ = stump
     if index is None:
         return F.lit(left)
     return F.when(F.col(features[index]) <= F.lit(threshold), F.lit(left)).otherwise(F.lit(right))
 
 
-def adaboost(features_df: DataFrame, rounds: int = 50) -> DataFrame:
+def adaboost(features_df: DataFrame, rounds: int = 50, max_bins: int = 64) -> DataFrame:
     """Multiclass AdaBoost (SAMME) over weighted one-split Gini trees.
 
-    Each round fits an MLlib stump with ``weightCol``; the stump is read back as
-    (feature, threshold, left label, right label), so the row weights of the next
-    round are one column expression over the persisted training rows, exp of the
-    summed weights of the stumps that misclassify the row. No lineage builds up
-    across rounds.
+    Each round is one pass over the persisted training rows: weighted label
+    totals per (feature, quantile bin), at most features x bins x labels numbers,
+    from which the best Gini split and its weighted error follow. Row weights are
+    recomputed in each task from the stumps so far, so no lineage builds up.
     """
-    from pyspark.ml.classification import DecisionTreeClassifier
-
     train, test = split_complete(features_df)
-    k = len(training_labels(train))
-    base = _assemble(train).persist()
+    labels = training_labels(train)
+    k = len(labels)
+    cuts = _split_candidates(train, FEATURES, max_bins)
+    base = train.select("label", *FEATURES, *_bin_columns(FEATURES, cuts)).persist()
     stumps: list[tuple[tuple, float]] = []
     for _ in range(rounds):
-        log_w = sum(
-            (F.lit(a) * (_stump_prediction(st) != F.col("label_d")).cast("double") for st, a in stumps), F.lit(0.0)
-        )
-        data = base.withColumn("w", F.exp(log_w))
-        model = DecisionTreeClassifier(featuresCol="features_vec", labelCol="label_d", weightCol="w",
-                                       maxDepth=1, maxBins=64, impurity="gini", seed=42).fit(data)
-        st = _stump(model)
-        miss = (_stump_prediction(st) != F.col("label_d")).cast("double")
-        row = data.agg(F.sum(F.col("w") * miss).alias("e"), F.sum("w").alias("t")).first()
-        err = row["e"] / row["t"]
+        st = _best_stump(_weighted_bins(base, FEATURES, stumps, max_bins), FEATURES, cuts, labels)
+        err = st[4]
         if err <= 0:
             stumps.append((st, 1.0))
             break
@@ -488,10 +559,9 @@ def adaboost(features_df: DataFrame, rounds: int = 50) -> DataFrame:
             break
         stumps.append((st, math.log((1.0 - err) / err) + math.log(k - 1.0)))
     base.unpersist()
-    labels = training_labels(train)
     scores = {
         lab: sum(
-            (F.when(_stump_prediction(st) == float(lab), F.lit(a)).otherwise(F.lit(0.0)) for st, a in stumps),
+            (F.when(_stump_prediction(st) == F.lit(lab), F.lit(a)).otherwise(F.lit(0.0)) for st, a in stumps),
             F.lit(0.0),
         )
         for lab in labels

@@ -123,7 +123,7 @@ def test_knn_matches_brute_force(spark):
 @pytest.mark.parametrize(
     "model",
     [clf.majority_classifier, clf.bernoulli_nb, clf.nearest_centroid, clf.quadratic_discriminant,
-     clf.decision_tree, clf.bagged_trees],
+     clf.decision_tree, clf.bagged_trees, clf.adaboost],
 )
 def test_laws(spark, model):
     df, rows = make(spark, n=200)
@@ -145,3 +145,11 @@ def test_scores(spark):
     f1_0 = 2 * 1 * 0.5 / 1.5
     f1_1 = 2 * (1 / 3) * 1 / (1 / 3 + 1)
     assert row.weighted_f1 == pytest.approx(0.5 * f1_0 + 0.25 * f1_1)
+
+
+def test_adaboost_first_stump_is_best_gini_split(spark):
+    # Made-up rows where maint alone separates two labels.
+    rows = [(i, i % 2, float(1 + (i % 2) * 2), 1.0, 1.0, 1.0, 1.0, i % 5 == 0, True) for i in range(100)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = clf.adaboost(df, rounds=3).collect()
+    assert all(r.prediction == r.label for r in out)
