@@ -255,6 +255,26 @@ def all_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFra
     return nn.unionByName(pk).unionByName(fk).unionByName(lim)
 
 
+def conform_table(df: DataFrame, schema: Mapping[str, str], spec: TableSpec | None = None) -> DataFrame:
+    """Cast ``df`` to a declared ``schema`` (column -> type) and name each row's violations.
+
+    Casting uses ``try_cast``: a value that does not convert becomes NULL and
+    its column is listed as ``'<column>: uncastable'`` in the ``violations``
+    array, next to the length and range breaches of ``spec``.
+    """
+    problems = []
+    cols = []
+    for c, t in schema.items():
+        typed = F.col(c).try_cast(t)
+        cols.append(typed.alias(c))
+        problems.append(F.when(F.col(c).isNotNull() & typed.isNull(), F.lit(f"{c}: uncastable")))
+    if spec is not None:
+        for c, rule, broken, _ in _limit_checks(spec, df):
+            problems.append(F.when(F.coalesce(broken, F.lit(False)), F.lit(f"{c}: {rule}")))
+    rest = [F.col(c) for c in df.columns if c not in schema]
+    return df.select(*cols, *rest, F.array_compact(F.array(*problems)).alias("violations"))
+
+
 def flag_bad_rows(tables: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
     """The table with ``_violates``: true when the row breaks any rule of ``spec``."""
     df = tables[spec.name]

@@ -65,6 +65,12 @@ def encode_with_code_book(df: DataFrame, code_book: DataFrame, cols: Sequence[st
     return out
 
 
+def map_values(df: DataFrame, col: str, mapping: dict, out: str | None = None) -> DataFrame:
+    """Recode ``col`` with a fixed ``mapping`` (a literal map); unmapped values become NULL."""
+    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    return df.withColumn(out or col, F.try_element_at(lookup, F.col(col)))
+
+
 def class_code(col: Column) -> Column:
     """The fixed class code of the stored value (exact match), else NULL."""
     mapping = F.create_map(*[x for k, v in CLASS_CODES.items() for x in (F.lit(k), F.lit(v))])
