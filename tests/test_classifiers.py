@@ -153,3 +153,47 @@ def test_adaboost_first_stump_is_best_gini_split(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     out = clf.adaboost(df, rounds=3).collect()
     assert all(r.prediction == r.label for r in out)
+
+
+def _softmax_newton(z, y, labels, iters=50):
+    """Multinomial logistic regression by Newton steps: summed log loss + |W|^2 / 2, intercepts free."""
+    n, d = z.shape
+    k = len(labels)
+    x = np.hstack([z, np.ones((n, 1))])
+    w = np.zeros((k, d + 1))
+    onehot = np.array([[1.0 if yy == c else 0.0 for c in labels] for yy in y])
+    pen = np.ones(d + 1)
+    pen[-1] = 0.0
+    for _ in range(iters):
+        s = x @ w.T
+        s -= s.max(1, keepdims=True)
+        p = np.exp(s)
+        p /= p.sum(1, keepdims=True)
+        grad = ((p - onehot).T @ x + w * pen).ravel()
+        h = np.zeros((k * (d + 1), k * (d + 1)))
+        for a in range(k):
+            for b in range(k):
+                coef = p[:, a] * ((a == b) - p[:, b])
+                h[a * (d + 1):(a + 1) * (d + 1), b * (d + 1):(b + 1) * (d + 1)] = (x * coef[:, None]).T @ x
+        h += np.diag(np.tile(pen, k)) + 1e-9 * np.eye(k * (d + 1))
+        w -= np.linalg.lstsq(h, grad, rcond=None)[0].reshape(k, d + 1)
+    s = np.hstack([z, np.ones((len(z), 1))])
+    return w, s
+
+
+def test_logistic_regression_probabilities(spark):
+    df, rows = make(spark, n=300, seed=5)
+    xtr, ytr, xte, yte, ids = arrays(rows)
+    mu, sd = xtr.mean(0), xtr.std(0)
+    labels = sorted(set(ytr))
+    w, _ = _softmax_newton((xtr - mu) / sd, ytr, labels)
+    zt = np.hstack([(xte - mu) / sd, np.ones((len(xte), 1))])
+    s = zt @ w.T
+    p = np.exp(s - s.max(1, keepdims=True))
+    p /= p.sum(1, keepdims=True)
+    got = {r.eval_id: (r.prediction, r.probability) for r in clf.logistic_regression(df).collect()}
+    for i, eid in enumerate(ids):
+        top = np.sort(p[i])[-2:]
+        assert got[eid][1] == pytest.approx(p[i].max(), abs=1e-3)
+        if top[1] - top[0] >= 1e-3:
+            assert got[eid][0] == labels[int(np.argmax(p[i]))]
