@@ -569,15 +569,53 @@ def adaboost(features_df: DataFrame, rounds: int = 50, max_bins: int = 64) -> Da
     return _result(test, argmax(scores))
 
 
+def platt_sigmoids(margins: DataFrame, labels: list[int]) -> dict[int, tuple[float, float]]:
+    """Per label, (a, b) of Platt's sigmoid 1 / (1 + exp(-(a m + b))) on that label's margin.
+
+    ``margins`` has ``label`` and an array ``m`` of margins by label. Targets are
+    Platt's smoothed ones ((N+ + 1) / (N+ + 2) for the label's rows, 1 / (N- + 2)
+    for the others), given as row weights on a positive and a negative copy.
+    All labels are fitted by one MLlib logistic regression: each (row, label)
+    pair carries its margin and a 1 in that label's own slots only, so the loss
+    splits into one independent sigmoid per label.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    counts = {r["label"]: r["count"] for r in margins.groupBy("label").count().collect()}
+    n = sum(counts.values())
+    k = len(labels)
+    pairs = margins.select("label", F.posexplode("m").alias("c", "margin")).where(F.col("c").isin(labels))
+    slot = {lab: i for i, lab in enumerate(labels)}
+    vec = F.array(
+        *[F.when(F.col("c") == lab, F.col("margin")).otherwise(F.lit(0.0)) for lab in labels],
+        *[F.when(F.col("c") == lab, F.lit(1.0)).otherwise(F.lit(0.0)) for lab in labels],
+    )
+    hi = F.lit(0.0)
+    lo = F.lit(0.0)
+    for lab in labels:
+        pos = counts.get(lab, 0)
+        hi = F.when(F.col("c") == lab, F.lit((pos + 1.0) / (pos + 2.0))).otherwise(hi)
+        lo = F.when(F.col("c") == lab, F.lit(1.0 / (n - pos + 2.0))).otherwise(lo)
+    target = F.when(F.col("label") == F.col("c"), hi).otherwise(lo)
+    rows = pairs.select(array_to_vector(vec).alias("features_vec"), target.alias("t"))
+    weighted = rows.select("features_vec", F.lit(1.0).alias("y"), F.col("t").alias("w")).unionByName(
+        rows.select("features_vec", F.lit(0.0).alias("y"), (F.lit(1.0) - F.col("t")).alias("w"))
+    )
+    model = LogisticRegression(featuresCol="features_vec", labelCol="y", weightCol="w", fitIntercept=False,
+                               regParam=0.0, standardization=False, family="binomial", maxIter=200).fit(weighted)
+    coef = model.coefficients.toArray()
+    return {lab: (float(coef[slot[lab]]), float(coef[k + slot[lab]])) for lab in labels}
+
+
 def calibrated_classifier(features_df: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
     """Linear SVC margins turned into probabilities by per-label sigmoids fitted on held-out folds.
 
     For each fold, a one-vs-rest SVC is fitted on the other folds; on the held-out
-    fold a one-feature logistic regression per label maps that label's margin to a
-    probability (Platt scaling). Test rows average the normalised probabilities of
-    the fold models.
+    fold a sigmoid per label maps that label's margin to a probability (Platt
+    scaling, fitted by Newton steps over aggregated sums). Test rows average the
+    normalised probabilities of the fold models.
     """
-    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
     train, test = split_complete(features_df)
@@ -589,34 +627,28 @@ def calibrated_classifier(features_df: DataFrame, folds: int = 3, seed: int = 42
     per_fold_probs = []
     for k in range(folds):
         fit_rows = tr.where(F.col("fold") != k)
-        n = fit_rows.count()
-        ovr = _svc_ovr(n).fit(fit_rows)
-        held = ovr.transform(tr.where(F.col("fold") == k)).withColumn("m", vector_to_array("rawPrediction"))
+        ovr = _svc_ovr(fit_rows.count()).fit(fit_rows)
+        held = (
+            ovr.transform(tr.where(F.col("fold") == k))
+            .select("label", vector_to_array("rawPrediction").alias("m"))
+            .persist()
+        )
+        sig = platt_sigmoids(held, labels)
+        held.unpersist()
         scored_test = ovr.transform(te).withColumn("m", vector_to_array("rawPrediction"))
-        probs = {}
-        for idx, lab in enumerate(labels):
-            platt_in = _assemble(
-                held.select(F.col("m")[lab].alias("margin"), (F.col("label") == lab).cast("int").alias("label")),
-                ["margin"],
-            )
-            platt = LogisticRegression(featuresCol="features_vec", labelCol="label_d", regParam=0.0,
-                                       family="binomial", maxIter=100).fit(platt_in)
-            a = float(platt.coefficients[0])
-            b = float(platt.intercept)
-            probs[lab] = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("m")[lab] + F.lit(b))))
+        probs = {
+            lab: F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("m")[lab] + F.lit(b))))
+            for lab, (a, b) in sig.items()
+        }
         norm = sum(probs.values(), F.lit(0.0))
         cols = [F.col("eval_id")] + [
-            F.coalesce(probs[lab] / norm, F.lit(1.0 / len(labels))).alias(f"p{lab}") for lab in labels
+            F.coalesce(probs[lab] / norm, F.lit(1.0 / len(labels))).alias(f"p{lab}_{k}") for lab in labels
         ]
         per_fold_probs.append(scored_test.select(*cols))
     joined = per_fold_probs[0]
-    for k, extra in enumerate(per_fold_probs[1:], start=1):
-        joined = joined.join(extra.select("eval_id", *[F.col(f"p{lab}").alias(f"p{lab}_{k}") for lab in labels]),
-                             "eval_id")
-    avg = {
-        lab: (F.col(f"p{lab}") + sum((F.col(f"p{lab}_{k}") for k in range(1, folds)), F.lit(0.0))) / folds
-        for lab in labels
-    }
+    for extra in per_fold_probs[1:]:
+        joined = joined.join(extra, "eval_id")
+    avg = {lab: sum((F.col(f"p{lab}_{k}") for k in range(folds)), F.lit(0.0)) / folds for lab in labels}
     result = test.select("eval_id", "label").join(joined, "eval_id")
     return _result(result, argmax(avg), F.greatest(*avg.values()) if len(avg) > 1 else next(iter(avg.values())))
 

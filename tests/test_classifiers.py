@@ -197,3 +197,11 @@ def test_logistic_regression_probabilities(spark):
         assert got[eid][1] == pytest.approx(p[i].max(), abs=1e-3)
         if top[1] - top[0] >= 1e-3:
             assert got[eid][0] == labels[int(np.argmax(p[i]))]
+
+
+def test_calibrated_probabilities(spark):
+    df, rows = make(spark, n=240, seed=9)
+    out = clf.calibrated_classifier(df).collect()
+    k = len({r[1] for r in rows if r[8] and not r[7]})
+    assert all(1.0 / k - 1e-9 <= r.probability <= 1.0 for r in out)
+    assert len(out) == sum(1 for r in rows if r[8] and r[7])
