@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.sequence import running_sum
+
 CATEGORY_COLUMNS = ("buying", "maint", "doors", "lug_boot", "safety")
 FEATURES = ("maint", "doors", "lug_boot", "safety", "class_value")
 LABEL_COLUMN = "buying"
@@ -219,9 +221,9 @@ def quartile_bin_stats(train: DataFrame, features: Sequence[str] = FEATURES) ->
     """Exact quartiles of each feature and per-bin statistics.
 
     Quartiles use linear interpolation at position p(n - 1) of the sorted values.
-    They are found from counts per distinct value (a cumulative sum over the
-    distinct values of each feature), so memory follows the number of distinct
-    values, not rows. Returns ``(quartiles, bins)``: quartiles is
+    They are found from counts per distinct value and a range-partitioned
+    running count over (feature, value), so no task holds all values of a
+    feature. Returns ``(quartiles, bins)``: quartiles is
     ``(feature, n, q1, q2, q3)``, bins is
     ``(feature, bin, rows, share, mean, stddev, min, max)``.
     """
@@ -229,11 +231,16 @@ def quartile_bin_stats(train: DataFrame, features: Sequence[str] = FEATURES) ->
         F.col("value").isNotNull()
     ).withColumnRenamed("column_name", "feature")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("feature").orderBy("value")
+    # Positions of each distinct value within its feature's sorted values: a
+    # running count over (feature, value) minus the counts of earlier features.
+    per_feature = counts.groupBy("feature").agg(F.sum("c").alias("n"))
+    earlier = Window.orderBy("feature").rowsBetween(Window.unboundedPreceding, -1)
+    feature_offsets = per_feature.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     ranked = (
-        counts.withColumn("hi", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+        running_sum(counts, ["feature", "value"], "c", "_run")
+        .join(F.broadcast(feature_offsets), "feature")
+        .withColumn("hi", F.col("_run") - F.col("_before") - 1)
         .withColumn("lo", F.col("hi") - F.col("c") + 1)
-        .withColumn("n", F.sum("c").over(Window.partitionBy("feature")))
     )
 
     def value_at(pos: Column) -> Column:

@@ -56,3 +56,43 @@ def assign_serial_ids(
         name, (F.lit(start) + F.col("_offset") + F.col("_pos")).cast("bigint")
     )
     return numbered.drop("_range", "_pos", "_offset")
+
+
+def running_sum(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    value: str,
+    name: str = "running",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to and including this one in
+    the order of ``order_cols`` (a total order).
+
+    Like :func:`assign_serial_ids`, the rows are range-partitioned on the order
+    and checkpointed; each range computes its own running sum (one task per
+    range, never one task for everything), and the totals of the earlier ranges
+    (one row per range, safe to broadcast) are added.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(F.sum(value).alias("_total"))
+        .withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+        .select("_range", "_offset")
+    )
+    inside = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn("_local", F.sum(value).over(inside))
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_range", "_local", "_offset")
+    )

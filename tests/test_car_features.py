@@ -83,3 +83,16 @@ def test_approx_quartiles_within_rank_error(spark):
             below = sum(v < q for v in vals)
             at_or_below = sum(v <= q for v in vals)
             assert below <= p * n + 0.01 * n and at_or_below >= p * n - 0.01 * n
+
+
+def test_exact_quartiles_of_continuous_values(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    vals = rng.normal(size=501).round(3)
+    df = spark.createDataFrame([(float(v), float(v) * 2) for v in vals], "x double, y double")
+    quartiles, _ = fx.quartile_bin_stats(df, ["x", "y"])
+    got = {r.feature: (r.q1, r.q2, r.q3) for r in quartiles.collect()}
+    for f, data in (("x", vals), ("y", vals * 2)):
+        want = np.percentile(data, [25, 50, 75])
+        assert got[f] == pytest.approx(tuple(want), abs=1e-9)

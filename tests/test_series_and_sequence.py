@@ -53,3 +53,15 @@ def test_serial_ids_are_consecutive_and_partition_independent(spark):
     assert sorted(ga.values()) == list(range(10, 510))
     ordered = sorted(ga, key=lambda key: key)
     assert [ga[key] for key in ordered] == list(range(10, 510))
+
+
+def test_running_sum_matches_cumsum(spark):
+    from ledgerline.operators.sequence import running_sum
+
+    rows = [(i % 3, i, (i * 37) % 11) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, k int, v int").repartition(7)
+    got = {(r.g, r.k): r.running for r in running_sum(df, ["g", "k"], "v", partitions=5).collect()}
+    total = 0
+    for g, k, v in sorted(rows):
+        total += v
+        assert got[(g, k)] == total
