@@ -36,17 +36,26 @@ def _long(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str] = ()) -> Da
 def category_code_book(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``(column_name, value, code)``: each column's distinct non-NULL values numbered 1..k.
 
-    Values are numbered in ascending order of their UTF-8 bytes (Spark's string
-    order), so codes do not depend on row order or partitioning. The distinct step
-    deduplicates map-side; the numbering window then sees one row per category.
+    Values are numbered in ascending order of their UTF-8 bytes, so codes do not
+    depend on row order or partitioning. The distinct step deduplicates map-side.
     """
     values = (
         _long(df.select(*[F.col(c).cast("string") for c in cols]), cols)
         .where(F.col("value").isNotNull())
         .distinct()
+        .withColumn("_bytes", F.col("value").cast("binary"))
+        .withColumn("_one", F.lit(1))
     )
-    w = Window.partitionBy("column_name").orderBy(F.col("value").cast("binary"))
-    return values.withColumn("code", F.row_number().over(w).cast("int"))
+    # Codes are running counts over (column, value bytes) minus the counts of the
+    # earlier columns; the running count is range-partitioned, so even a column
+    # with very many categories is numbered by many tasks.
+    per_column = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("_k"))
+    earlier = Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_column.withColumn("_before", F.coalesce(F.sum("_k").over(earlier), F.lit(0)))
+    numbered = running_sum(values, ["column_name", "_bytes"], "_one", "_run").join(
+        F.broadcast(offsets), "column_name"
+    )
+    return numbered.select("column_name", "value", (F.col("_run") - F.col("_before")).cast("int").alias("code"))
 
 
 def encode_with_code_book(df: DataFrame, code_book: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
