@@ -238,3 +238,26 @@ def completed_revenue_by_day(payments: DataFrame, status: str = COMPLETED) -> Da
             F.count_distinct("member_id").alias("paying_members"),
         )
     )
+
+
+def first_purchase_lag_by_signup_month(members: DataFrame, payments: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """Per signup month: members, members who paid, and mean days from signup to first payment.
+
+    A member's signup is the earliest ``created_at`` among its rows (ids may
+    repeat); its first payment is the earliest payment in ``status``. Both sides
+    are reduced to one row per member id before they are joined.
+    """
+    signups = members.groupBy("id").agg(F.min("created_at").alias("signed_up"))
+    first_paid = (
+        payments.where(F.col("status") == F.lit(status))
+        .groupBy(F.col("member_id").alias("id"))
+        .agg(F.min("created_at").alias("first_paid"))
+    )
+    joined = signups.join(first_paid, "id", "left")
+    lag = (F.unix_micros(F.col("first_paid").cast("timestamp")) - F.unix_micros(F.col("signed_up").cast("timestamp")))
+    days = lag / F.lit(86_400_000_000.0)
+    return joined.groupBy(F.to_date(F.trunc(F.col("signed_up").cast("date"), "month")).alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count("first_paid").alias("buyers"),
+        F.avg(days).alias("mean_days_to_first_payment"),
+    )

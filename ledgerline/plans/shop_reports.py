@@ -149,3 +149,22 @@ SELECT CAST(created_at AS DATE) AS day, COUNT(*) AS payments, SUM(amount) AS amo
 FROM payments WHERE status = 'completed'
 GROUP BY 1
 """
+
+
+def first_purchase_lag_by_signup_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per signup month: members, buyers and mean days from signup to the first completed payment."""
+    return commerce.first_purchase_lag_by_signup_month(
+        read_table(spark, root, "members"), read_table(spark, root, "payments")
+    )
+
+
+FIRST_PURCHASE_LAG_BY_SIGNUP_MONTH_SQL = """
+WITH s AS (SELECT id, MIN(created_at) AS signed_up FROM members GROUP BY id),
+     f AS (SELECT member_id AS id, MIN(created_at) AS first_paid FROM payments
+           WHERE status = 'completed' GROUP BY member_id)
+SELECT CAST(date_trunc('month', s.signed_up) AS DATE) AS signup_month, COUNT(*) AS members,
+       COUNT(f.first_paid) AS buyers,
+       AVG((epoch_us(f.first_paid) - epoch_us(s.signed_up)) / 86400000000.0) AS mean_days_to_first_payment
+FROM s LEFT JOIN f ON s.id = f.id
+GROUP BY 1
+"""

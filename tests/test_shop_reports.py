@@ -18,6 +18,7 @@ CASES = [
     (r.monthly_active_users, r.MONTHLY_ACTIVE_USERS_SQL, False),
     (r.order_payment_reconciliation, r.ORDER_PAYMENT_RECONCILIATION_SQL, False),
     (r.completed_revenue_by_day, r.COMPLETED_REVENUE_BY_DAY_SQL, False),
+    (r.first_purchase_lag_by_signup_month, r.FIRST_PURCHASE_LAG_BY_SIGNUP_MONTH_SQL, False),
 ]
 
 
