@@ -26,6 +26,9 @@ CLASS_VALUES = {1: -2.8678881, 2: -0.36623292, 3: 1.25076241, 4: 2.47282076}
 
 # Code books larger than this are joined with a shuffle instead of broadcast.
 BROADCAST_CODES = 100_000
+# Groups up to this many rows are ordered by one window task; larger ones by a
+# range-partitioned running count.
+WINDOW_ROWS = 1_000_000
 
 
 def _long(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str] = ()) -> DataFrame:
@@ -46,10 +49,15 @@ def category_code_book(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) ->
         .withColumn("_bytes", F.col("value").cast("binary"))
         .withColumn("_one", F.lit(1))
     )
-    # Codes are running counts over (column, value bytes) minus the counts of the
-    # earlier columns; the running count is range-partitioned, so even a column
-    # with very many categories is numbered by many tasks.
+    # A column's categories are numbered by one window when they are few (checked
+    # first); beyond that by a range-partitioned running count over (column,
+    # value bytes) minus the counts of the earlier columns, so even a column with
+    # very many categories is numbered by many tasks.
     per_column = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("_k"))
+    sizes = per_column.collect()
+    if max((r["_k"] for r in sizes), default=0) <= WINDOW_ROWS:
+        w = Window.partitionBy("column_name").orderBy("_bytes")
+        return values.select("column_name", "value", F.row_number().over(w).cast("int").alias("code"))
     earlier = Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_column.withColumn("_before", F.coalesce(F.sum("_k").over(earlier), F.lit(0)))
     numbered = running_sum(values, ["column_name", "_bytes"], "_one", "_run").join(
@@ -230,9 +238,9 @@ def quartile_bin_stats(train: DataFrame, features: Sequence[str] = FEATURES) ->
     """Exact quartiles of each feature and per-bin statistics.
 
     Quartiles use linear interpolation at position p(n - 1) of the sorted values.
-    They are found from counts per distinct value and a range-partitioned
-    running count over (feature, value), so no task holds all values of a
-    feature. Returns ``(quartiles, bins)``: quartiles is
+    They are found from counts per distinct value and a running count over
+    the sorted distinct values (range-partitioned when a feature has very many),
+    so no task holds all values of a feature. Returns ``(quartiles, bins)``: quartiles is
     ``(feature, n, q1, q2, q3)``, bins is
     ``(feature, bin, rows, share, mean, stddev, min, max)``.
     """
@@ -240,17 +248,28 @@ def quartile_bin_stats(train: DataFrame, features: Sequence[str] = FEATURES) ->
         F.col("value").isNotNull()
     ).withColumnRenamed("column_name", "feature")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    # Positions of each distinct value within its feature's sorted values: a
-    # running count over (feature, value) minus the counts of earlier features.
-    per_feature = counts.groupBy("feature").agg(F.sum("c").alias("n"))
-    earlier = Window.orderBy("feature").rowsBetween(Window.unboundedPreceding, -1)
-    feature_offsets = per_feature.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    ranked = (
-        running_sum(counts, ["feature", "value"], "c", "_run")
-        .join(F.broadcast(feature_offsets), "feature")
-        .withColumn("hi", F.col("_run") - F.col("_before") - 1)
-        .withColumn("lo", F.col("hi") - F.col("c") + 1)
-    )
+    # Positions of each distinct value within its feature's sorted values. With
+    # few distinct values per feature (checked first) one window per feature
+    # does it; otherwise a range-partitioned running count over (feature, value)
+    # minus the counts of earlier features.
+    per_feature = counts.groupBy("feature").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("_distinct"))
+    sizes = per_feature.collect()
+    if max((r["_distinct"] for r in sizes), default=0) <= WINDOW_ROWS:
+        w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = (
+            counts.withColumn("hi", F.sum("c").over(w) - 1)
+            .join(F.broadcast(per_feature.select("feature", "n")), "feature")
+            .withColumn("lo", F.col("hi") - F.col("c") + 1)
+        )
+    else:
+        earlier = Window.orderBy("feature").rowsBetween(Window.unboundedPreceding, -1)
+        feature_offsets = per_feature.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        ranked = (
+            running_sum(counts, ["feature", "value"], "c", "_run")
+            .join(F.broadcast(feature_offsets), "feature")
+            .withColumn("hi", F.col("_run") - F.col("_before") - 1)
+            .withColumn("lo", F.col("hi") - F.col("c") + 1)
+        )
 
     def value_at(pos: Column) -> Column:
         return F.min(F.when((F.col("lo") <= pos) & (F.col("hi") >= pos), F.col("value")))

@@ -96,3 +96,16 @@ def test_exact_quartiles_of_continuous_values(spark):
     for f, data in (("x", vals), ("y", vals * 2)):
         want = np.percentile(data, [25, 50, 75])
         assert got[f] == pytest.approx(tuple(want), abs=1e-9)
+
+
+def test_quartiles_and_codes_on_the_range_partitioned_path(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(fx, "WINDOW_ROWS", 1)
+    vals = np.arange(101, dtype=float) ** 1.5
+    df = spark.createDataFrame([(float(v), str(int(v) % 7)) for v in vals], "x double, k string")
+    quartiles, _ = fx.quartile_bin_stats(df, ["x"])
+    [row] = quartiles.collect()
+    assert (row.q1, row.q2, row.q3) == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
+    codes = {r.value: r.code for r in fx.category_code_book(df, ["k"]).collect()}
+    assert codes == {str(i): i + 1 for i in range(7)}
