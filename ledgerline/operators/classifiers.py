@@ -454,9 +454,9 @@ def _bin_columns(features: Sequence[str], cuts: dict[str, list[float]]) -> list[
 def _weighted_bins(data: DataFrame, features: Sequence[str], stumps: list, n_bins: int):
     """Weighted label totals per (feature, bin) of rows carrying ``_b<i>`` bin columns.
 
-    One stage without a shuffle: every task turns its rows into weights with
-    NumPy (exp of the summed weights of the stumps that misclassify the row) and
-    returns a features x bins x labels histogram; the histograms are added up.
+    Every task turns its rows into weights with NumPy (exp of the summed weights
+    of the stumps that misclassify the row) and returns a features x bins x labels
+    histogram; the histograms are added up by a small aggregation.
     """
     import pandas as pd
 
@@ -481,11 +481,17 @@ def _weighted_bins(data: DataFrame, features: Sequence[str], stumps: list, n_bin
                 out += [(i, int(k) // 1000, int(k) % 1000, float(v)) for k, v in sums.items()]
             yield pd.DataFrame(out, columns=["f", "b", "label", "w"])
 
-    rows = data.mapInPandas(histograms, "f int, b int, label int, w double").collect()
+    # Task histograms are added up in Spark, so the driver receives one row per
+    # (feature, bin, label) whatever the number of tasks.
+    rows = (
+        data.mapInPandas(histograms, "f int, b int, label int, w double")
+        .groupBy("f", "b", "label")
+        .agg(F.sum("w").alias("w"))
+        .collect()
+    )
     table: dict[tuple[int, int], dict[int, float]] = {}
     for r in rows:
-        cell = table.setdefault((r["f"], r["b"]), {})
-        cell[r["label"]] = cell.get(r["label"], 0.0) + r["w"]
+        table.setdefault((r["f"], r["b"]), {})[r["label"]] = r["w"]
     return table
 
 
