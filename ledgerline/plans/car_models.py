@@ -97,7 +97,10 @@ def classifier_leaderboard(spark: SparkSession, root: str, models: dict | None =
         preds = fn(feats).select("eval_id", "label", "prediction").persist()
         preds.count()
         seconds = time.perf_counter() - start
-        parts.append(clf.classification_scores(preds, name).withColumn("seconds", F.lit(seconds)))
+        scores = clf.classification_scores(preds, name).withColumn("seconds", F.lit(seconds))
+        parts.append(scores.persist())
+        scores.count()
+        preds.unpersist()
     board = parts[0]
     for p in parts[1:]:
         board = board.unionByName(p)
