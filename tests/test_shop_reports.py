@@ -28,3 +28,18 @@ def test_report_matches_sql(spark, scale, query, sql, ordered):
     got = query(spark, sf_dir(scale)).collect()
     want = duck(sf_dir(scale)).execute(sql).fetchall()
     same_rows(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_daily_active_users_within_bound(spark, scale):
+    got = {r.day: r.approx_dau for r in r_approx(spark, scale)}
+    exact = duck(sf_dir(scale)).execute(
+        "SELECT CAST(created_at AS DATE), COUNT(DISTINCT member_id) FROM member_sessions GROUP BY 1"
+    ).fetchall()
+    assert set(got) == {d for d, _ in exact}
+    for day, n in exact:
+        assert abs(got[day] - n) <= max(2, 0.05 * n)
+
+
+def r_approx(spark, scale):
+    return r.approx_daily_active_users(spark, sf_dir(scale)).collect()
