@@ -1,16 +1,24 @@
 """Idempotent merge of member changes into a current member table keyed by id.
 
-The current table is a folder of versions (``version=000001``, ...); a merge
-reads the newest complete version and the incoming rows, keeps per id the row
-with the latest version time, and writes the result as the next version. The
+The member table is Parquet partitioned by a hash bucket of the id. A merge
+touches only the buckets its incoming rows fall in: it reads those buckets of
+the current table (partition pruning reads nothing else), keeps per id the row
+with the latest version time, and replaces exactly those bucket partitions. The
 reduction is a ``max_by`` over an ordering of whole rows: commutative,
-associative and idempotent, so batches may arrive in any order, and a batch
+associative and idempotent, so batches may arrive in any order and a batch
 applied twice changes nothing. ``max_by`` aggregates map-side, so an id with
 very many rows does not gather them in one task.
+
+The merged buckets are first written to a staging folder and then copied over
+the table's partitions, because Spark does not overwrite a path that the same
+job reads; a failure in between leaves every bucket either old or fully merged,
+and re-running the merge completes it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +26,7 @@ MEMBER_COLUMNS = (
     "id", "username", "password", "first_name", "last_name", "mobile", "email", "birthday",
     "created_at", "created_by", "modified_at", "modified_by",
 )
+BUCKETS = 256
 
 
 def latest_per_key(rows: DataFrame, key: str = "id", columns=MEMBER_COLUMNS) -> DataFrame:
@@ -32,35 +41,48 @@ def latest_per_key(rows: DataFrame, key: str = "id", columns=MEMBER_COLUMNS) ->
     return picked.select("_row.*")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _bucket(buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
-def current_members(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    """The newest complete version of the member table, or None before the first merge."""
-    versions = _versions(spark, table_dir)
-    if not versions:
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def current_members(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The merged member table, or None before the first merge."""
+    if not _exists(spark, table_dir):
         return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={versions[-1]:06d}")
-
-
-def merge_members(spark: SparkSession, table_dir: str, changes: DataFrame) -> DataFrame:
-    """Apply ``changes`` to the member table under ``table_dir`` and return the new version."""
-    versions = _versions(spark, table_dir)
-    incoming = changes.select(*MEMBER_COLUMNS)
-    current = current_members(spark, table_dir)
-    rows = incoming if current is None else current.select(*MEMBER_COLUMNS).unionByName(incoming)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = f"{table_dir.rstrip('/')}/version={nxt:06d}"
-    latest_per_key(rows).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(table_dir).drop("bucket").select(*MEMBER_COLUMNS)
+
+
+def merge_members(spark: SparkSession, table_dir: str, changes: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Apply ``changes`` to the member table under ``table_dir``; returns the table."""
+    incoming = changes.select(*MEMBER_COLUMNS).withColumn("bucket", _bucket(buckets))
+    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return current_members(spark, table_dir)
+    rows = incoming
+    if _exists(spark, table_dir):
+        old = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select(*MEMBER_COLUMNS, "bucket")
+        rows = old.unionByName(incoming)
+    merged = latest_per_key(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
+    staging = f"{table_dir.rstrip('/')}_staging-{uuid.uuid4().hex}"
+    merged.write.partitionBy("bucket").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_dir)
+    )
+    path, fs = _fs(spark, staging)
+    fs.delete(path, True)
+    return current_members(spark, table_dir)
