@@ -26,7 +26,7 @@ MEMBER_COLUMNS = (
     "id", "username", "password", "first_name", "last_name", "mobile", "email", "birthday",
     "created_at", "created_by", "modified_at", "modified_by",
 )
-BUCKETS = 256
+BUCKETS = 64
 
 
 def latest_per_key(rows: DataFrame, key: str = "id", columns=MEMBER_COLUMNS) -> DataFrame:
@@ -75,7 +75,8 @@ def merge_members(spark: SparkSession, table_dir: str, changes: DataFrame, bucke
         rows = old.unionByName(incoming)
     merged = latest_per_key(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
     staging = f"{table_dir.rstrip('/')}_staging-{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staging)
+    # One shuffle on the bucket, so each bucket is written by one task as one file.
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
