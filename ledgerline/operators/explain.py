@@ -6,7 +6,8 @@ the bin's training share, then a value inside that bin (bin mean plus a normal
 deviate of the bin's deviation, clipped to the bin's range). The first copy is
 the row itself. The model scores every copy with column expressions; each copy
 is encoded as "same bin as the row" per feature and weighted by an exponential
-kernel on its distance from the row. The weighted ridge regression of the top
+kernel on its distance from the row (bin-number differences scaled by each
+feature's spread of bins in training). The weighted ridge regression of the top
 class probability on that encoding is solved per row from a handful of sums:
 Spark reduces the copies to those sums in one grouped aggregation, and a
 ``mapInPandas`` step solves one (features + 1)-sized system per row, a batch of
@@ -88,16 +89,27 @@ def explain_rows(
         *[(_bin_of(F.col(f), quartiles[f]) == _bin_of(F.col(f"o_{f}"), quartiles[f])).cast("double").alias(f"z{j}")
           for j, f in enumerate(features)],
         *[_bin_of(F.col(f"o_{f}"), quartiles[f]).alias(f"b{j}") for j, f in enumerate(features)],
+        *[_bin_of(F.col(f), quartiles[f]).alias(f"c{j}") for j, f in enumerate(features)],
         F.array(*[probs[lab] for lab in labels]).alias("p"),
     )
-    dist2 = sum(((F.lit(1.0) - F.col(f"z{j}")) ** 2 for j in range(d)), F.lit(0.0))
+    # Distance between a copy and the row: differences of their bin numbers, each
+    # scaled by the deviation of that feature's bin numbers over training rows.
+    bin_sd = []
+    for f in features:
+        stats = bins[f]
+        mean = sum(b["bin"] * b["share"] for b in stats)
+        sd = math.sqrt(sum(b["share"] * (b["bin"] - mean) ** 2 for b in stats))
+        bin_sd.append(sd if sd > 0 else 1.0)
+    dist2 = sum(
+        (((F.col(f"c{j}") - F.col(f"b{j}")) / F.lit(bin_sd[j])) ** 2 for j in range(d)), F.lit(0.0)
+    )
     kernel = F.sqrt(F.exp(-dist2 / F.lit(width**2)))
     # The row itself (copy 0) decides which class is explained.
     top_index = (F.array_position(F.col("p"), F.array_max(F.col("p"))) - 1).cast("int")
     explained = scored.withColumn("k", kernel)
     cls = explained.where(F.col("s") == 0).select("row_id", top_index.alias("ci"),
                                                     *[F.col(f"b{j}") for j in range(d)])
-    joined = explained.drop(*[f"b{j}" for j in range(d)]).join(cls, "row_id")
+    joined = explained.drop(*[f"b{j}" for j in range(d)], *[f"c{j}" for j in range(d)]).join(cls, "row_id")
     y = F.element_at(F.col("p"), F.col("ci") + 1)
     aggs = [F.sum("k").alias("sw"), F.sum(F.col("k") * y).alias("sy")]
     for i in range(d):
