@@ -117,7 +117,6 @@ def top_products_per_category(products: DataFrame, order_lines: DataFrame, k: in
         ["category_id"],
         [F.col("quantity").desc_nulls_last(), F.col("product_id").asc()],
         k,
-        salt_col="product_id",
     )
     return ranked.select(
         "category_id", "product_id", "quantity", F.col("rank").cast("int").alias("rank")

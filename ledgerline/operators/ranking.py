@@ -23,26 +23,15 @@ def top_k_per_group(
     group_cols: Sequence[str],
     order: Sequence[Column],
     k: int,
-    salt_col: str,
-    salts: int = 64,
     rank_name: str = "rank",
 ) -> DataFrame:
     """Keep the best ``k`` rows of every group, numbered 1..k in ``rank_name``.
 
     ``order`` must be a total order within a group (end it with a unique column).
-    A single window over a group sends the whole group to one task; a hot group
-    would then hold up the stage. Instead rows are first spread over ``salts``
-    sub-groups by a hash of ``salt_col``; each sub-group keeps its own best k
-    (exact, because the overall best k are among the union of the sub-group best
-    k), and the final window sees at most ``k * salts`` rows per group.
+    A ``row_number`` filtered to ``<= k`` lets Catalyst plan a partial
+    ``WindowGroupLimit`` before the shuffle: every task forwards at most k rows
+    per group, so even a group holding most of the rows moves only k rows per
+    task, and the final window sees at most k times the number of tasks.
     """
-    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts))
-    first = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    pruned = (
-        df.withColumn("_salt", salt)
-        .withColumn("_r", F.row_number().over(first))
-        .where(F.col("_r") <= k)
-        .drop("_r", "_salt")
-    )
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return pruned.withColumn(rank_name, F.row_number().over(final)).where(F.col(rank_name) <= k)
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)

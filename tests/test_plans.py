@@ -39,3 +39,9 @@ def test_increments_never_window_over_the_whole_table(spark):
     text = formatted(case_counts.case_increments(spark, sf_dir("sf0.01")))
     windows = [line for line in text.splitlines() if "windowspecdefinition(" in line]
     assert windows and all("windowspecdefinition(area" in line for line in windows)
+
+
+def test_top_k_per_group_limits_rows_before_the_shuffle(spark):
+    text = plan_text(shop_reports.top_products_per_category(spark, sf_dir("sf0.01")))
+    before_exchange = text.split("Exchange hashpartitioning(category_id")[1]
+    assert "WindowGroupLimit" in before_exchange and "Partial" in before_exchange
