@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 
 from ledgerline.operators import classifiers as clf
-from ledgerline.operators.features import FEATURES
 
 SCHEMA = (
     "eval_id long, label int, maint double, doors double, lug_boot double, safety double, class_value double, "
