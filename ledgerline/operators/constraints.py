@@ -80,12 +80,7 @@ SHOP_SPECS: tuple[TableSpec, ...] = (
     ),
 )
 
-VIOLATION_SCHEMA = (
-    "table_name string, row_id string, column_name string, rule string, value string, occurrences bigint"
-)
-
-
-def _text(c: Column, dtype: str | None = None) -> Column:
+def _text(c: Column) -> Column:
     """A value as text; decimals keep their declared scale (two places for money)."""
     return c.cast("string")
 
