@@ -216,3 +216,35 @@ SELECT date_trunc('hour', landed_at) AS landed_hour, unsuccessful_reason, COUNT(
 FROM annotated WHERE unsuccessful
 GROUP BY 1, 2
 """
+
+
+STRICT_APPLICATION_RUN_SQL = f"""
+WITH cleaned AS (
+  SELECT *,
+    NULLIF(array_to_string(list_filter(string_split(trim(replace(lower(name), '.', ''), ' '), ' '),
+      lambda x: x NOT IN ('mrs', 'mr', 'ms', 'miss', 'dvm', 'md', 'dr', 'jr', 'sir', 'lady', 'lord', 'phd', 'dds', 'ii')),
+      ' '), '') AS name_formatted,
+    CASE {_BIRTHDAY_SQL} END AS birthday
+  FROM applications
+), flagged AS (
+  SELECT *,
+    split_part(name_formatted, ' ', 1) AS first_name,
+    string_split(name_formatted, ' ')[-1] AS last_name,
+    strftime(birthday, '%Y%m%d') AS birthday_formatted,
+    name_formatted IS NULL AS invalid_name,
+    NOT coalesce(regexp_full_match(regexp_replace(mobile_no, '\\s', '', 'g'), '[0-9]{{8}}'), false) AS invalid_mobile,
+    NOT coalesce(NOT starts_with(email, '.') AND NOT ends_with(email, '.') AND NOT contains(email, '..')
+      AND NOT contains(email, '.@') AND NOT contains(email, '@.')
+      AND regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]*\\.(com|net)'), false) AS invalid_email,
+    birthday IS NULL AS invalid_birthday,
+    coalesce(birthday > DATE '2004-01-01', false) AS below_18
+  FROM cleaned
+)
+SELECT source_file, line_no, first_name, last_name, birthday_formatted, NOT below_18 AS above_18,
+       last_name || '_' || substr(sha256(birthday_formatted), 1, 5) AS membership_id,
+       invalid_name OR invalid_mobile OR invalid_email OR invalid_birthday OR below_18 AS unsuccessful,
+       CASE WHEN invalid_name THEN 'invalid name' WHEN invalid_mobile THEN 'invalid mobile'
+            WHEN invalid_email THEN 'invalid email' WHEN invalid_birthday THEN 'invalid birthday'
+            WHEN below_18 THEN 'below 18' END AS unsuccessful_reason
+FROM flagged
+"""

@@ -21,6 +21,7 @@ CASES = [
     (r.membership_ids, r.MEMBERSHIP_IDS_SQL),
     (r.application_serial_numbers, r.APPLICATION_SERIAL_NUMBERS_SQL),
     (r.rejection_reasons_by_hour, r.REJECTION_REASONS_BY_HOUR_SQL),
+    (r.strict_application_run, r.STRICT_APPLICATION_RUN_SQL),
 ]
 
 
