@@ -197,3 +197,53 @@ SELECT long.feature,
 FROM long JOIN q ON long.feature = q.feature
 GROUP BY long.feature, bin
 """
+
+_COMPLETE_SQL = _FEATURES_SQL + """,
+complete AS (
+  SELECT * FROM features
+  WHERE maint IS NOT NULL AND doors IS NOT NULL AND lug_boot IS NOT NULL AND safety IS NOT NULL
+        AND class_value IS NOT NULL
+)"""
+
+MAJORITY_CLASSIFIER_SQL = _COMPLETE_SQL + """
+SELECT eval_id, label,
+       (SELECT label FROM complete WHERE NOT is_test GROUP BY label ORDER BY COUNT(*) DESC, label LIMIT 1)
+         AS prediction
+FROM complete WHERE is_test
+"""
+
+GAUSSIAN_NB_PREDICT_SQL = _COMPLETE_SQL + """,
+train AS (SELECT * FROM complete WHERE NOT is_test),
+eps AS (
+  SELECT 1e-9 * GREATEST(var_pop(maint), var_pop(doors), var_pop(lug_boot), var_pop(safety),
+                         var_pop(class_value)) AS e FROM train
+),
+params AS (
+  SELECT label, COUNT(*) / (SELECT COUNT(*) FROM train) AS prior,
+         AVG(maint) AS m1, var_pop(maint) + (SELECT e FROM eps) AS v1,
+         AVG(doors) AS m2, var_pop(doors) + (SELECT e FROM eps) AS v2,
+         AVG(lug_boot) AS m3, var_pop(lug_boot) + (SELECT e FROM eps) AS v3,
+         AVG(safety) AS m4, var_pop(safety) + (SELECT e FROM eps) AS v4,
+         AVG(class_value) AS m5, var_pop(class_value) + (SELECT e FROM eps) AS v5
+  FROM train GROUP BY label
+),
+scored AS (
+  SELECT t.eval_id, t.label AS true_label, p.label,
+         ln(p.prior)
+         - 0.5 * ln(2 * pi() * p.v1) - (t.maint - p.m1) ^ 2 / (2 * p.v1)
+         - 0.5 * ln(2 * pi() * p.v2) - (t.doors - p.m2) ^ 2 / (2 * p.v2)
+         - 0.5 * ln(2 * pi() * p.v3) - (t.lug_boot - p.m3) ^ 2 / (2 * p.v3)
+         - 0.5 * ln(2 * pi() * p.v4) - (t.safety - p.m4) ^ 2 / (2 * p.v4)
+         - 0.5 * ln(2 * pi() * p.v5) - (t.class_value - p.m5) ^ 2 / (2 * p.v5) AS s
+  FROM complete t CROSS JOIN params p WHERE t.is_test
+),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY eval_id ORDER BY s DESC, label) AS r,
+         MAX(s) OVER (PARTITION BY eval_id) AS top
+  FROM scored
+)
+SELECT eval_id, ANY_VALUE(true_label) AS label,
+       CAST(MAX(CASE WHEN r = 1 THEN label END) AS INTEGER) AS prediction,
+       1.0 / SUM(exp(s - top)) AS probability
+FROM ranked GROUP BY eval_id
+"""

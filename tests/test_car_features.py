@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.operators import features as fx
+from ledgerline.plans import car_models as cm
 from ledgerline.plans import car_reports as r
 from tests.compare import duck, same_rows
 from tests.conftest import sf_dir
 
 CASES = [
+    (cm.majority_classifier, r.MAJORITY_CLASSIFIER_SQL),
+    (cm.gaussian_nb_predict, r.GAUSSIAN_NB_PREDICT_SQL),
     (r.category_code_book, r.CATEGORY_CODE_BOOK_SQL),
     (r.class_recode, r.CLASS_RECODE_SQL),
     (r.hash_train_test_split, r.HASH_TRAIN_TEST_SPLIT_SQL),
