@@ -172,53 +172,69 @@ def power_transforms(code: Column) -> dict[str, Column]:
     return {"log1p": F.log1p(x), "square": F.pow(x, 2), "cube": F.pow(x, 3)}
 
 
-def box_cox(x: Column, lam: float) -> Column:
-    """Box-Cox transform (x^lam - 1) / lam, or ln x at lam = 0."""
-    if abs(lam) < 1e-12:
-        return F.log(x)
-    return (F.pow(x, F.lit(lam)) - 1.0) / lam
-
-
-def yeo_johnson(x: Column, lam: float) -> Column:
-    """Yeo-Johnson transform; accepts zero and negative values."""
-    pos = F.log1p(x) if abs(lam) < 1e-12 else (F.pow(x + 1.0, F.lit(lam)) - 1.0) / lam
-    neg = -F.log1p(-x) if abs(lam - 2.0) < 1e-12 else -(F.pow(1.0 - x, F.lit(2.0 - lam)) - 1.0) / (2.0 - lam)
+def box_cox(x: Column, lam) -> Column:
+    """Box-Cox transform (x^lam - 1) / lam, or ln x at lam = 0 (``lam`` a number or a column)."""
+    if not isinstance(lam, Column):
+        if abs(lam) < 1e-12:
+            return F.log(x)
+        return (F.pow(x, F.lit(lam)) - 1.0) / lam
+    return F.when(F.abs(lam) < 1e-12, F.log(x)).otherwise((F.pow(x, lam) - 1.0) / lam)
+
+
+def yeo_johnson(x: Column, lam) -> Column:
+    """Yeo-Johnson transform; accepts zero and negative values (``lam`` a number or a column)."""
+    if not isinstance(lam, Column):
+        pos = F.log1p(x) if abs(lam) < 1e-12 else (F.pow(x + 1.0, F.lit(lam)) - 1.0) / lam
+        neg = -F.log1p(-x) if abs(lam - 2.0) < 1e-12 else -(F.pow(1.0 - x, F.lit(2.0 - lam)) - 1.0) / (2.0 - lam)
+        return F.when(x >= 0, pos).otherwise(neg)
+    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(x + 1.0, lam) - 1.0) / lam)
+    neg = F.when(F.abs(lam - 2.0) < 1e-12, -F.log1p(-x)).otherwise(
+        -(F.pow(1.0 - x, 2.0 - lam) - 1.0) / (2.0 - lam)
+    )
     return F.when(x >= 0, pos).otherwise(neg)
 
 
 def _fit_power(df: DataFrame, x: Column, kind: str, lo: float = -5.0, hi: float = 5.0, tol: float = 1e-5) -> float:
     """Maximum-likelihood lambda on [lo, hi] by successive grid refinement.
 
-    Each pass evaluates the log-likelihood at 41 lambdas in one aggregation (one
-    ``var_pop`` per lambda), then narrows the interval around the best one until
+    Each pass pairs every value with the 41 lambdas of the grid (an ``explode``
+    that feeds a partial aggregation, so nothing is materialised), takes one
+    ``var_pop`` per lambda, and narrows the interval around the best lambda until
     the grid step is below ``tol``.
     """
     transform = box_cox if kind == "box_cox" else yeo_johnson
-    const = F.log(x) if kind == "box_cox" else F.signum(x) * F.log1p(F.abs(x))
+    values = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
+    base = values.agg(F.count("_x").alias("n"), F.sum(_const_of(kind, F.col("_x"))).alias("c")).first()
+    n, c = base["n"], base["c"]
+    if not n:
+        return float("nan")
     points = 41
-    best = None
     while True:
         step = (hi - lo) / (points - 1)
         grid = [lo + i * step for i in range(points)]
-        row = df.where(x.isNotNull()).agg(
-            F.count(x).alias("n"),
-            F.sum(const).alias("c"),
-            *[F.var_pop(transform(x, lam)).alias(f"v{i}") for i, lam in enumerate(grid)],
-        ).first()
-        n, c = row["n"], row["c"]
-        if not n:
-            return float("nan")
+        lam = F.col("_lam")
+        rows = (
+            values.select("_x", F.explode(F.array(*[F.lit(g) for g in grid])).alias("_lam"))
+            .groupBy("_lam")
+            .agg(F.var_pop(transform(F.col("_x"), lam)).alias("v"))
+            .collect()
+        )
         scores = []
-        for i, lam in enumerate(grid):
-            v = row[f"v{i}"]
-            score = (lam - 1.0) * c - n / 2.0 * math.log(v) if v and v > 0 else -math.inf
-            scores.append((score, -abs(lam), lam))
+        for r in rows:
+            v = r["v"]
+            score = (r["_lam"] - 1.0) * c - n / 2.0 * math.log(v) if v and v > 0 else -math.inf
+            scores.append((score, -abs(r["_lam"]), r["_lam"]))
         best = max(scores)[2]
         if step < tol:
             return best
         lo, hi = max(lo, best - step), min(hi, best + step)
 
 
+def _const_of(kind: str, x: Column) -> Column:
+    """The lambda-free part of the log-likelihood's Jacobian term."""
+    return F.log(x) if kind == "box_cox" else F.signum(x) * F.log1p(F.abs(x))
+
+
 def fit_power_transform(df: DataFrame, col: str, kind: str, shift: float = 0.0) -> DataFrame:
     """Fit ``kind`` ('box_cox' or 'yeo_johnson') on ``col`` and add ``lambda`` and standardised ``value``.
 
