@@ -69,10 +69,13 @@ def merge_members(spark: SparkSession, table_dir: str, changes: DataFrame, bucke
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return current_members(spark, table_dir)
-    rows = incoming
-    if _exists(spark, table_dir):
-        old = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select(*MEMBER_COLUMNS, "bucket")
-        rows = old.unionByName(incoming)
+    if not _exists(spark, table_dir):
+        # The first merge has no current buckets to read, so it writes the table directly.
+        first = latest_per_key(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets))
+        first.repartition("bucket").write.partitionBy("bucket").parquet(table_dir)
+        return current_members(spark, table_dir)
+    old = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select(*MEMBER_COLUMNS, "bucket")
+    rows = old.unionByName(incoming)
     merged = latest_per_key(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
     staging = f"{table_dir.rstrip('/')}_staging-{uuid.uuid4().hex}"
     # One shuffle on the bucket, so each bucket is written by one task as one file.
