@@ -43,3 +43,20 @@ def test_approx_daily_active_users_within_bound(spark, scale):
 
 def r_approx(spark, scale):
     return r.approx_daily_active_users(spark, sf_dir(scale)).collect()
+
+
+def test_top_k_per_group_with_one_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.ranking import top_k_per_group
+
+    # One group holds almost every row; the best three per group must still be exact.
+    rows = [(1, i, (i * 7919) % 1000) for i in range(3000)] + [(2, 5000 + i, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g int, item int, qty int").repartition(6)
+    out = top_k_per_group(df, ["g"], [F.col("qty").desc(), F.col("item").asc()], 3).collect()
+    got = sorted((r.g, r["rank"], r.item) for r in out)
+    want = []
+    for g in (1, 2):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)
