@@ -90,7 +90,7 @@ def test_ingest_reordered_refused_and_replayed(spark, scratch_dir):
                 raise RuntimeError("stop between the two writes")
 
     try:
-        ingest.ingest_new_files(*args, files_per_batch=5, handler=FailFirst(out, ingest._latest_hour))
+        ingest.ingest_new_files(*args, files_per_batch=5, handler=FailFirst(out, ingest.latest_file_hour))
     except Exception:
         pass
     ingest.ingest_new_files(*args, files_per_batch=5)
