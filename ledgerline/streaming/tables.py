@@ -5,8 +5,9 @@ result table under ``work_dir`` up to date (see :mod:`ledgerline.streaming.logge
 
 * ``case_increments``: per-area increments; a late report also corrects the
   next date's increment, because its whole bucket of areas is recomputed.
-* ``daily_active_users``: distinct members per day; the log keeps one row per
-  (day, member) and batch, so late rows up to any delay still count.
+* ``daily_active_users``: distinct members per day; streaming state drops
+  repeated (day, member) pairs under a watermark and the log, partitioned by
+  month, keeps the first-seen pairs.
 * ``member_spend``: completed payments per member; the log keeps per-batch
   partial sums, so the recomputation reads one row per member and batch.
 """
@@ -76,16 +77,17 @@ def update_daily_active_users(
     has seen, with a watermark on the day: a session arriving up to ``lateness``
     after later sessions still counts, and pairs of days older than the
     watermark leave the state, which keeps it bounded. Only first-seen pairs
-    reach the change log (partitioned by day), so a day's count is the number of
-    its logged pairs with a member, recomputed for the days a batch touched.
+    reach the change log (partitioned by month), so a day's count is the number of
+    its logged pairs with a member, recomputed for the months a batch touched.
     """
     log_dir, result_dir, checkpoint = _dirs(work_dir)
 
     def reduce(batch: DataFrame) -> DataFrame:
-        return batch.select(F.to_date("day_ts").alias("bucket"), "member_id")
+        day = F.to_date("day_ts")
+        return batch.select(F.trunc(day, "month").alias("bucket"), day.alias("day"), "member_id")
 
     def recompute(log: DataFrame) -> DataFrame:
-        return log.groupBy("bucket").agg(F.count("member_id").alias("DAU"))
+        return log.groupBy("bucket", "day").agg(F.count("member_id").alias("DAU"))
 
     pairs = (
         _stream(spark, source, SESSION_SCHEMA, files_per_batch)
@@ -97,8 +99,8 @@ def update_daily_active_users(
 
 
 def daily_active_users_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    result = read_result(spark, _dirs(work_dir)[1], "bucket date, DAU bigint")
-    return result.select(F.col("bucket").cast("date").alias("day"), F.col("DAU").cast("bigint").alias("DAU"))
+    result = read_result(spark, _dirs(work_dir)[1], "bucket date, day date, DAU bigint")
+    return result.select(F.col("day").cast("date").alias("day"), F.col("DAU").cast("bigint").alias("DAU"))
 
 
 # ------------------------------------------------------------------ member spend
