@@ -32,7 +32,7 @@ def poisson_cdf(rate: Column) -> Column:
     start = F.struct((-rate).alias("log_p"), first.alias("total"), F.array(first).alias("cdf"))
 
     def add(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(rate / k)
+        log_p = state["log_p"] + F.coalesce(F.log(rate / k), F.lit(float("-inf")))
         total = state["total"] + F.exp(log_p)
         return F.struct(log_p.alias("log_p"), total.alias("total"), F.concat(state["cdf"], F.array(total)).alias("cdf"))
 
