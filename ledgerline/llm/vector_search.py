@@ -27,10 +27,10 @@ SAMPLE_ROWS = 20_000
 LIST_ROWS = 400
 MAX_LISTS = 2048
 GRAPH_DEGREE = 16
-GRAPH_STEPS = 32
+GRAPH_STEPS = 48
 #: A vector goes to every list at most this much farther than its nearest, and to so many lists at most.
 STORE_RATIO, STORE_LISTS = 1.1, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.4, 24
+SEARCH_RATIO, SEARCH_LISTS = 1.4, 48
 BLOCK_ROWS = 2048
 
 
