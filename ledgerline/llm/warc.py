@@ -21,6 +21,8 @@ from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import fresh_dir, read_table
 
 CHUNK_CHARS = 64 * 1024
+#: A writing task hands its records on whenever their payloads exceed this.
+CHARS_AT_ONCE = 8 << 20
 #: Payloads of fewer bytes are always stored, even if an equal one exists.
 LEAST_REVISIT_BYTES = 100
 #: Starts every record; chunks are cut so that none contains it.
@@ -126,6 +128,7 @@ def write_archives(
 
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
+            records, chars = [], 0
             for row in part.itertuples(index=False):
                 size, running = 0, hashlib.sha256()
                 for chunk in chunks(row.payload):
@@ -133,7 +136,12 @@ def write_archives(
                     size += len(data)
                     running.update(data)
                 to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                yield pd.DataFrame({"value": list(segments(row.record_no, row.page_id, row.url, row.payload, size, running.hexdigest(), to, stamp))})
+                records += segments(row.record_no, row.page_id, row.url, row.payload, size, running.hexdigest(), to, stamp)
+                chars += len(row.payload)
+                if chars > CHARS_AT_ONCE:
+                    yield pd.DataFrame({"value": records})
+                    records, chars = [], 0
+            yield pd.DataFrame({"value": records}, dtype=object)
 
     flagged = records.join(revisits, "record_no", "left").select("record_no", "page_id", "url", "payload", F.col("refers_to").cast("string").alias("refers_to"))
     flagged.mapInPandas(write, "value string").write.option("lineSep", END).option("compression", "gzip").text(path)
