@@ -9,6 +9,7 @@ get the same (level, number) exactly when they are equal: no hash decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,28 @@ NUMBERED = "row_id long, doc_id long, text_sha256 string, n_blocks int, pos int,
 def _numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with ``name``: the dense rank of their ``keys`` over the whole table.
 
-    Rows are range-partitioned by keys and row, so a key that a third of all rows share
-    spreads over many tasks. Each task ranks its own sorted rows and adds one summary
-    row (its first and last key, its number of keys); the summaries, one per task, give
-    every task the rank at which it starts.
+    Keys are sorted by a hash first and by their value within it, so only hashes are
+    sampled to lay out the ranges. Rows are range-partitioned by hash and row: a key that
+    a third of all rows share spreads over many tasks. Each task ranks its own sorted rows
+    and adds one summary row (its first and last key, its number of keys); the summaries,
+    one per task, give every task the rank at which it starts. Should two different keys
+    with one hash meet at the edge of a task, the order is laid out anew with another hash.
     """
+    for seed in count():
+        hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), *keys))
+        local, starts = _ranked_by_task(hashed, ["hash", *keys])
+        starts = stored(starts, "first-names")
+        if starts.where("torn").isEmpty():
+            # One row per task of the numbering stage: its size is bounded by the partition count.
+            return (
+                local.where("row_id is not null")
+                .join(F.broadcast(starts), "part")
+                .select(*CARRIED, (F.col("start") + F.col("rank")).alias("name"))
+            )
+
+
+def _ranked_by_task(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows with their rank within their task, and the rank at which each task starts."""
     key_type = ", ".join(f"{side}_{k} {rows.schema[k].dataType.simpleString()}" for side in ("first", "last") for k in keys)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,26 +82,20 @@ def _numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(summary, names=names)
 
     names = [*CARRIED, "part", "rank", *(f"{side}_{k}" for side in ("first", "last") for k in keys)]
-    placed = rows.repartitionByRange(*keys, "row_id", "pos").sortWithinPartitions(*keys)
+    placed = rows.repartitionByRange(keys[0], "row_id", "pos").sortWithinPartitions(*keys)
     local = stored(placed.select(*CARRIED, *keys).mapInArrow(rank, f"{NUMBERED}, {key_type}"), "block-names")
     order = Window.orderBy("part")
     same = F.lit(True)
     for k in keys:
         same &= F.lag(f"last_{k}").over(order) == F.col(f"first_{k}")
+    torn = (F.lag(f"last_{keys[0]}").over(order) == F.col(f"first_{keys[0]}")) & ~same
     starts = (
         local.where("row_id is null")
         .withColumn("continues", F.coalesce(same, F.lit(False)).cast("long"))
-        .select(
-            "part",
-            (F.sum(F.col("rank") - F.col("continues")).over(order) - F.col("rank")).alias("start"),
-        )
-    )
-    # One row per task of the numbering stage: its size is bounded by the partition count.
-    return (
-        local.where("row_id is not null")
-        .join(F.broadcast(starts), "part")
-        .select(*CARRIED, (F.col("start") + F.col("rank")).alias("name"))
+        .withColumn("torn", F.coalesce(torn, F.lit(False)))
+        .select("part", "torn", (F.sum(F.col("rank") - F.col("continues")).over(order) - F.col("rank")).alias("start"))
     )
+    return local, starts
 
 
 def document_identities(

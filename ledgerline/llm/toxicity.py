@@ -1,7 +1,7 @@
 """Toxicity: a linear classifier on character n-grams scaled by naive Bayes ratios.
 
-A text's features are its distinct character n-grams, hashed into buckets. Each bucket
-is scaled by its log-count ratio between toxic and other training texts, each text's
+A text's features are the counts of its character n-grams, hashed into buckets. Each
+bucket is scaled by its log-count ratio between toxic and other training texts, each text's
 features are brought to unit length, and a logistic regression is fitted on them. The
 regression's passes run over stored features; a task returns one gradient, so what
 reaches the driver is a fixed number of floats per task.
@@ -21,12 +21,15 @@ from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
 NGRAMS = (3, 4, 5)
-BUCKET_BITS = 18
+BUCKET_BITS = 17
 #: Bound on the training texts of each label; beyond it, those with the lowest hashed ids are used.
-TRAIN_ROWS_PER_LABEL = 8000
+TRAIN_ROWS_PER_LABEL = 2500
 FIT_TASKS = 12
-PASSES = 40
+PASSES = 24
 HELD_OUT_FOLDS = 5
+FEATURES = "label int, weight double, buckets binary, values binary"
+#: Texts whose features a fitting task unpacks at once.
+ROWS_AT_ONCE = 128
 
 
 class Model(NamedTuple):
@@ -37,17 +40,18 @@ class Model(NamedTuple):
     bias: float
 
 
-def ngram_buckets(text: str, seen: np.ndarray) -> np.ndarray:
-    """Distinct buckets of the text's character n-grams; ``seen`` is an all-false scratch mask."""
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the text's character n-grams and how often each occurs."""
     chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    rolled = chars
+    rolled, found = chars, []
     for n in range(2, min(max(NGRAMS), len(chars)) + 1):
         rolled = rolled[:-1] * np.uint32(0x9E3779B1) + chars[n - 1 :]
         if n in NGRAMS:
-            seen[(rolled * np.uint32(0x85EBCA6B)) >> np.uint32(32 - BUCKET_BITS)] = True
-    found = np.flatnonzero(seen)
-    seen[found] = False
-    return found
+            found.append((rolled * np.uint32(0x85EBCA6B)) >> np.uint32(32 - BUCKET_BITS))
+    if not found:
+        return np.empty(0, np.int32), np.empty(0, np.float32)
+    buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+    return buckets.astype(np.int32), counts.astype(np.float32)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -77,22 +81,36 @@ def training_rows(labels: DataFrame, per_label: int, id_col: str, label_col: str
 
 
 def _features(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = np.zeros(1 << BUCKET_BITS, dtype=bool)
     for part in rows:
-        buckets = [ngram_buckets(t, seen).astype(np.int32).tobytes() for t in part["text"]]
-        yield pd.DataFrame({"label": part["label"], "weight": part["weight"], "buckets": buckets})
+        found = [ngram_counts(t) for t in part["text"]]
+        buckets, values = ([x.tobytes() for x in side] for side in (zip(*found, strict=True) if found else ([], [])))
+        yield pd.DataFrame({"label": part["label"], "weight": part["weight"], "buckets": buckets, "values": values})
 
 
-def _summed(features: DataFrame, per_row: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Sum over all tasks of the vector that ``per_row`` makes from a batch of features."""
+def _scaled(features: DataFrame, ratio: np.ndarray) -> DataFrame:
+    """``features`` with ``values``: each text's log-count ratios, brought to unit length."""
+
+    def scale(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            packed = zip(part["buckets"], part["values"], strict=True)
+            found = [ratio[np.frombuffer(b, dtype=np.int32)] * np.frombuffer(v, dtype=np.float32) for b, v in packed]
+            yield part.assign(values=[(v / (np.linalg.norm(v) + 1e-6)).astype(np.float32).tobytes() for v in found])
+
+    return stored(features.mapInPandas(scale, FEATURES), "toxicity-values")
+
+
+def _summed(features: DataFrame, per_batch: Callable[[np.ndarray, np.ndarray, np.ndarray, pd.DataFrame], np.ndarray], size: int) -> np.ndarray:
+    """Sum over all tasks of the vector that ``per_batch`` makes from buckets, values, their rows and the batch."""
 
     def task(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size)
-        for part in parts:
-            rows = [np.frombuffer(b, dtype=np.int32) for b in part["buckets"]]
-            counts = np.array([len(r) for r in rows], dtype=np.int64)
-            if counts.sum():
-                total += per_row(np.concatenate(rows), counts, part["label"].to_numpy(), part["weight"].to_numpy())
+        for batch in parts:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at : at + ROWS_AT_ONCE]
+                buckets = np.frombuffer(b"".join(part["buckets"]), dtype=np.int32)
+                values = np.frombuffer(b"".join(part["values"]), dtype=np.float32)
+                row = np.repeat(np.arange(len(part)), part["buckets"].map(len).to_numpy() // 4)
+                total += per_batch(buckets, values, row, part)
         yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
     sums = features.mapInPandas(task, "total binary").collect()
@@ -108,7 +126,7 @@ def fit(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col:
     size = 1 << BUCKET_BITS
     texts = docs.select(F.col(id_col).alias("train_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(training), "train_id").select("label", "weight", "text")
-    features = stored(rows.mapInPandas(_features, "label int, weight double, buckets binary").repartition(FIT_TASKS), "toxicity-features")
+    features = stored(rows.mapInPandas(_features, FEATURES).repartition(FIT_TASKS), "toxicity-features")
     known = features.agg(
         F.sum(F.col("weight") * F.col("label")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("clean")
     ).first()
@@ -117,32 +135,30 @@ def fit(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col:
     if not toxic or not clean:
         return Model(np.zeros(size, np.float32), np.zeros(size, np.float32), min(prior, -0.1) if not toxic else prior)
 
-    def label_counts(bucket: np.ndarray, counts: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return np.bincount(bucket + size * np.repeat(label, counts), np.repeat(weight, counts), 2 * size)
+    def label_counts(bucket: np.ndarray, value: np.ndarray, row: np.ndarray, part: pd.DataFrame) -> np.ndarray:
+        return np.bincount(bucket + size * part["label"].to_numpy()[row], value * part["weight"].to_numpy()[row], 2 * size)
 
     seen = _summed(features, label_counts, 2 * size) + 1
-    ratio = np.log(seen[size:] / seen[size:].sum()) - np.log(seen[:size] / seen[:size].sum())
+    ratio = (np.log(seen[size:] / seen[size:].sum()) - np.log(seen[:size] / seen[:size].sum())).astype(np.float32)
+    scaled = _scaled(features, ratio)
 
     weights, bias = np.zeros(size), prior
     squares, bias_squares = np.full(size, 1e-8), 1e-8
     for _ in range(PASSES):
         now, now_bias = weights.astype(np.float32), bias
 
-        def gradient(bucket: np.ndarray, counts: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
-            row = np.repeat(np.arange(len(counts)), counts)
-            value = ratio[bucket]
-            value /= np.sqrt(np.bincount(row, value * value, len(counts)) + 1e-12)[row]
-            logit = np.bincount(row, value * now[bucket], len(counts)) + now_bias
-            error = weight * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - label)
+        def gradient(bucket: np.ndarray, value: np.ndarray, row: np.ndarray, part: pd.DataFrame) -> np.ndarray:
+            logit = np.bincount(row, value * now[bucket], len(part)) + now_bias
+            error = part["weight"].to_numpy() * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - part["label"].to_numpy())
             return np.append(np.bincount(bucket, value * error[row], size), error.sum())
 
-        slope = _summed(features, gradient, size + 1)
+        slope = _summed(scaled, gradient, size + 1)
         step = slope[:-1] + 1e-2 * weights
         squares += step * step
         bias_squares += slope[-1] ** 2
         weights -= 0.5 * step / np.sqrt(squares)
         bias -= 0.5 * slope[-1] / np.sqrt(bias_squares)
-    return Model(ratio.astype(np.float32), (weights * ratio).astype(np.float32), float(bias))
+    return Model(ratio, (weights * ratio).astype(np.float32), float(bias))
 
 
 def toxicity_score(text: Column, model: Model) -> Column:
@@ -150,13 +166,12 @@ def toxicity_score(text: Column, model: Model) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = np.zeros(1 << BUCKET_BITS, dtype=bool)
         for part in texts:
             logits = np.full(len(part), model.bias)
             for i, t in enumerate(part):
-                found = ngram_buckets(t, seen)
+                found, counts = ngram_counts(t)
                 if len(found):
-                    logits[i] += model.weight[found].sum() / (np.linalg.norm(model.ratio[found]) + 1e-6)
+                    logits[i] += (model.weight[found] * counts).sum() / (np.linalg.norm(model.ratio[found] * counts) + 1e-6)
             yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
 
     return score(F.coalesce(text, F.lit("")))
