@@ -18,7 +18,6 @@ from ledgerline.operators.sequence import running_sum
 
 CATEGORY_COLUMNS = ("buying", "maint", "doors", "lug_boot", "safety")
 FEATURES = ("maint", "doors", "lug_boot", "safety", "class_value")
-LABEL_COLUMN = "buying"
 
 # Fixed codes of the car class, and the skew-reducing value that replaces each code.
 CLASS_CODES = {"good": 1, "unacc": 2, "acc": 3, "vgood": 4}

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.series import case_increments as increments_of
+from ledgerline.sources.files import ANY_AGE
 from ledgerline.streaming.logged import LoggedRecompute, bucket_of, read_result, run_until_caught_up
 
 CASE_SCHEMA = "area string, date string, cases bigint"
@@ -33,8 +34,11 @@ AREA_BUCKETS = 64
 MEMBER_BUCKETS = 64
 
 
-def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _dirs(work_dir: str) -> tuple[str, str, str]:
@@ -69,7 +73,7 @@ def case_increments_table(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def update_daily_active_users(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, lateness: str = "8 days"
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None, lateness: str = "8 days"
 ) -> None:
     """Consume newly landed sessions and bring the per-day distinct member counts up to date.
 

@@ -44,6 +44,18 @@ def test_session_stream_counts_late_rows_once(spark, scratch_dir):
     assert got == {"2024-01-10": 2, "2024-01-15": 1, "2024-01-04": 1, "2024-01-11": 0}
 
 
+def test_session_stream_with_many_files_and_an_old_one(spark, scratch_dir):
+    src, work = f"{scratch_dir}/src", f"{scratch_dir}/job"
+    t = dt.datetime(2024, 1, 1, 12)
+    rows = [(i, f"m{i}", None, t + dt.timedelta(days=i), 1, None, 1) for i in range(40)]
+    spark.createDataFrame(rows, st.SESSION_SCHEMA).repartition(8).write.parquet(f"{src}/inc=0000")
+    files = [os.path.join(f"{src}/inc=0000", f) for f in sorted(os.listdir(f"{src}/inc=0000")) if f.endswith(".parquet")]
+    month_ago = os.path.getmtime(files[0]) - 30 * 86400
+    os.utime(files[0], (month_ago, month_ago))
+    st.update_daily_active_users(spark, f"{src}/*/*.parquet", work)
+    assert [r.DAU for r in st.daily_active_users_table(spark, work).collect()] == [1] * 40
+
+
 def test_payment_stream_totals(spark, scratch_dir):
     from decimal import Decimal
 
