@@ -1,19 +1,20 @@
 """Toxicity: a linear classifier on character n-grams scaled by naive Bayes ratios.
 
-A text's features are the counts of its character n-grams, hashed into buckets. Each
-bucket is scaled by its log-count ratio between toxic and other training texts, each text's
-features are brought to unit length, and a logistic regression is fitted on them. The
-regression's passes run over stored features; a task returns one gradient, so what
-reaches the driver is a fixed number of floats per task.
+A text's features are the counts of its character n-grams, hashed into buckets. The log
+ratio of a bucket's frequency in toxic and in other training texts scales it; buckets
+whose ratio could well be chance are left out, so that the few telling n-grams of a long
+text are not drowned by all the others. A logistic regression is fitted on what remains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,35 +24,53 @@ from ledgerline.sources.tables import read_table
 NGRAMS = (3, 4, 5)
 BUCKET_BITS = 17
 #: Bound on the training texts of each label; beyond it, those with the lowest hashed ids are used.
-TRAIN_ROWS_PER_LABEL = 2500
+TRAIN_ROWS_PER_LABEL = 5000
 FIT_TASKS = 12
-PASSES = 24
 HELD_OUT_FOLDS = 5
-FEATURES = "label int, weight double, buckets binary, values binary"
-#: Texts whose features a fitting task unpacks at once.
-ROWS_AT_ONCE = 128
+#: Standard errors by which a bucket's log ratio must differ from zero.
+MIN_DEVIATION = 3.0
+#: A toxic training text counts as much as this many others.
+TOXIC_WEIGHT = 3.0
+RIDGE = 1e-4
+#: Keeps the features of a text with hardly any telling n-gram short.
+NORM_FLOOR = 25.0
+#: Characters whose n-grams are hashed at once.
+STRETCH = 1 << 20
 
 
 class Model(NamedTuple):
-    """``ratio``: naive Bayes log-count ratio per bucket; ``weight``, ``bias``: the regression."""
+    """``slot`` of each bucket (-1: left out); log ``ratio`` and ``weight`` of each slot; ``bias``."""
 
+    slot: np.ndarray
     ratio: np.ndarray
     weight: np.ndarray
     bias: float
 
 
-def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the text's character n-grams and how often each occurs."""
-    chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    rolled, found = chars, []
-    for n in range(2, min(max(NGRAMS), len(chars)) + 1):
-        rolled = rolled[:-1] * np.uint32(0x9E3779B1) + chars[n - 1 :]
-        if n in NGRAMS:
-            found.append((rolled * np.uint32(0x85EBCA6B)) >> np.uint32(32 - BUCKET_BITS))
-    if not found:
-        return np.empty(0, np.int32), np.empty(0, np.float32)
-    buckets, counts = np.unique(np.concatenate(found), return_counts=True)
-    return buckets.astype(np.int32), counts.astype(np.float32)
+def ngram_buckets(text: str) -> Iterator[np.ndarray]:
+    """Buckets of the text's character n-grams, repeats included.
+
+    Letters are lower-cased, and one space stands for any white space and for both ends.
+    """
+    chars = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    for start in range(0, len(chars), STRETCH):
+        part = chars[start : start + STRETCH + max(NGRAMS) - 1]
+        rolled = part
+        for n in range(2, min(max(NGRAMS), len(part)) + 1):
+            rolled = rolled[:-1] * np.uint32(0x9E3779B1) + part[n - 1 :]
+            if n in NGRAMS:
+                mixed = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x85EBCA6B)
+                yield (mixed >> np.uint32(32 - BUCKET_BITS))[:STRETCH]
+
+
+def scaled_features(text: str, slot: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """The text's features by slot: log counts times log ratios, brought to about unit length."""
+    counts = np.zeros(len(ratio), dtype=np.int64)
+    for buckets in ngram_buckets(text):
+        slots = slot[buckets]
+        counts += np.bincount(slots[slots >= 0], minlength=len(ratio))
+    values = np.log1p(counts) * ratio
+    return values / np.sqrt(values @ values + NORM_FLOOR)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -60,7 +79,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_rows(labels: DataFrame, per_label: int, id_col: str, label_col: str) -> DataFrame:
-    """doc_id, label and weight of the training documents, at most ``per_label`` of each label.
+    """train_id, label and weight of the training documents, at most ``per_label`` of each label.
 
     The weight restores each label's real frequency. Labels other than 0 and 1 are skipped.
     """
@@ -80,99 +99,79 @@ def training_rows(labels: DataFrame, per_label: int, id_col: str, label_col: str
     return picked[0].unionByName(picked[1])
 
 
-def _features(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for part in rows:
-        found = [ngram_counts(t) for t in part["text"]]
-        buckets, values = ([x.tobytes() for x in side] for side in (zip(*found, strict=True) if found else ([], [])))
-        yield pd.DataFrame({"label": part["label"], "weight": part["weight"], "buckets": buckets, "values": values})
-
+def bucket_frequencies(texts: DataFrame) -> DataFrame:
+    """bucket, toxic, clean: the number of texts of each label that hold the bucket."""
 
-def _scaled(features: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """``features`` with ``values``: each text's log-count ratios, brought to unit length."""
-
-    def scale(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
         for part in parts:
-            packed = zip(part["buckets"], part["values"], strict=True)
-            found = [ratio[np.frombuffer(b, dtype=np.int32)] * np.frombuffer(v, dtype=np.float32) for b, v in packed]
-            yield part.assign(values=[(v / (np.linalg.norm(v) + 1e-6)).astype(np.float32).tobytes() for v in found])
-
-    return stored(features.mapInPandas(scale, FEATURES), "toxicity-values")
-
-
-def _summed(features: DataFrame, per_batch: Callable[[np.ndarray, np.ndarray, np.ndarray, pd.DataFrame], np.ndarray], size: int) -> np.ndarray:
-    """Sum over all tasks of the vector that ``per_batch`` makes from buckets, values, their rows and the batch."""
-
-    def task(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size)
-        for batch in parts:
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.iloc[at : at + ROWS_AT_ONCE]
-                buckets = np.frombuffer(b"".join(part["buckets"]), dtype=np.int32)
-                values = np.frombuffer(b"".join(part["values"]), dtype=np.float32)
-                row = np.repeat(np.arange(len(part)), part["buckets"].map(len).to_numpy() // 4)
-                total += per_batch(buckets, values, row, part)
-        yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
-
-    sums = features.mapInPandas(task, "total binary").collect()
-    return np.sum([np.frombuffer(r.total, dtype=np.float32).astype(float) for r in sums], axis=0)
+            for label, text in zip(part["label"], part["text"], strict=True):
+                held = np.zeros(1 << BUCKET_BITS, dtype=bool)
+                for buckets in ngram_buckets(text):
+                    held[buckets] = True
+                found[label] += held
+        bucket = np.flatnonzero(found.any(axis=0))
+        yield pd.DataFrame({"bucket": bucket, "clean": found[0, bucket], "toxic": found[1, bucket]})
+
+    by_task = texts.select("label", "text").mapInPandas(count, "bucket int, clean long, toxic long")
+    return by_task.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def telling_buckets(texts: DataFrame, n_toxic: int, n_clean: int) -> pd.DataFrame:
+    """bucket and log ratio of the buckets that differ between the labels by more than chance."""
+    toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    ratio = F.log(toxic / (n_toxic + 1)) - F.log(clean / (n_clean + 1))
+    error = F.sqrt(1 / toxic + 1 / clean)
+    return (
+        bucket_frequencies(texts)
+        .select("bucket", ratio.alias("ratio"), error.alias("error"))
+        .where(F.abs("ratio") >= MIN_DEVIATION * F.col("error"))
+        .orderBy("bucket")
+        .toPandas()
+    )
 
 
 def fit(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Fit the classifier on the texts that ``training`` (train_id, label, weight) names.
 
-    ``training`` must be small enough to broadcast. Without texts of both labels the
-    model knows only how common the labels are.
+    ``training`` must be small enough to broadcast. Without texts of both labels, or
+    without n-grams that tell them apart, the model knows only how common the labels are.
     """
-    size = 1 << BUCKET_BITS
-    texts = docs.select(F.col(id_col).alias("train_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(training), "train_id").select("label", "weight", "text")
-    features = stored(rows.mapInPandas(_features, FEATURES).repartition(FIT_TASKS), "toxicity-features")
-    known = features.agg(
-        F.sum(F.col("weight") * F.col("label")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("clean")
-    ).first()
-    toxic, clean = known.toxic or 0.0, known.clean or 0.0
-    prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
-    if not toxic or not clean:
-        return Model(np.zeros(size, np.float32), np.zeros(size, np.float32), min(prior, -0.1) if not toxic else prior)
-
-    def label_counts(bucket: np.ndarray, value: np.ndarray, row: np.ndarray, part: pd.DataFrame) -> np.ndarray:
-        return np.bincount(bucket + size * part["label"].to_numpy()[row], value * part["weight"].to_numpy()[row], 2 * size)
-
-    seen = _summed(features, label_counts, 2 * size) + 1
-    ratio = (np.log(seen[size:] / seen[size:].sum()) - np.log(seen[:size] / seen[:size].sum())).astype(np.float32)
-    scaled = _scaled(features, ratio)
-
-    weights, bias = np.zeros(size), prior
-    squares, bias_squares = np.full(size, 1e-8), 1e-8
-    for _ in range(PASSES):
-        now, now_bias = weights.astype(np.float32), bias
-
-        def gradient(bucket: np.ndarray, value: np.ndarray, row: np.ndarray, part: pd.DataFrame) -> np.ndarray:
-            logit = np.bincount(row, value * now[bucket], len(part)) + now_bias
-            error = part["weight"].to_numpy() * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - part["label"].to_numpy())
-            return np.append(np.bincount(bucket, value * error[row], size), error.sum())
-
-        slope = _summed(scaled, gradient, size + 1)
-        step = slope[:-1] + 1e-2 * weights
-        squares += step * step
-        bias_squares += slope[-1] ** 2
-        weights -= 0.5 * step / np.sqrt(squares)
-        bias -= 0.5 * slope[-1] / np.sqrt(bias_squares)
-    return Model(ratio, (weights * ratio).astype(np.float32), float(bias))
+    named = docs.select(F.col(id_col).alias("train_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = named.join(F.broadcast(training), "train_id").select("label", "weight", "text")
+    texts = stored(rows.repartition(FIT_TASKS), "toxicity-texts")
+    known = {r["label"]: r for r in texts.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()}
+    slot = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
+    n_clean, n_toxic = (known[label]["n"] if label in known else 0 for label in (0, 1))
+    told = telling_buckets(texts, n_toxic, n_clean) if n_clean and n_toxic else pd.DataFrame({"bucket": [], "ratio": []})
+    ratio = told["ratio"].to_numpy(dtype=float)
+    if not len(told):
+        clean, toxic = (known[label]["weight"] if label in known else 0.0 for label in (0, 1))
+        prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
+        return Model(slot, ratio, ratio, prior if toxic else min(prior, -0.1))
+    slot[told["bucket"]] = np.arange(len(told))
+
+    @F.udf(VectorUDT())
+    def features(text: str) -> SparseVector:
+        values = scaled_features(text, slot, ratio)
+        held = np.flatnonzero(values)
+        return SparseVector(len(values), held, values[held])
+
+    weight = F.col("weight") * F.when(F.col("label") == 1, TOXIC_WEIGHT).otherwise(1.0)
+    vectors = texts.select(F.col("label").cast("double").alias("label"), weight.alias("weight"), features("text").alias("features"))
+    regression = LogisticRegression(weightCol="weight", regParam=RIDGE, standardization=False, maxIter=50)
+    fitted = regression.fit(stored(vectors, "toxicity-features"))
+    return Model(slot, ratio, fitted.coefficients.toArray(), float(fitted.intercept))
 
 
 def toxicity_score(text: Column, model: Model) -> Column:
-    """Probability that a text is toxic; a null text counts as empty and gets the model's prior."""
+    """Probability that a text is toxic; a null text counts as empty."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
-            logits = np.full(len(part), model.bias)
-            for i, t in enumerate(part):
-                found, counts = ngram_counts(t)
-                if len(found):
-                    logits[i] += (model.weight[found] * counts).sum() / (np.linalg.norm(model.ratio[found] * counts) + 1e-6)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
+            logits = np.array([scaled_features(t, model.slot, model.ratio) @ model.weight for t in part], dtype=float)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(logits + model.bias, -30, 30))))
 
     return score(F.coalesce(text, F.lit("")))
 
