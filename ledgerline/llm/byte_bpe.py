@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import regex
@@ -24,7 +24,9 @@ from ledgerline.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct words that a task remembers before it starts anew; it bounds memory, not results.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
+#: Documents whose ids a task holds at once.
+ROWS_AT_ONCE = 128
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -76,6 +78,33 @@ class WordEncoder(dict):
         return found
 
 
+def encoder(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[str], tuple[int, str]]:
+    """Function from a text to its number of ids and the ids in decimal, joined by commas."""
+    words, known = regex.compile(pattern), WordEncoder(ranks)
+
+    def encode(text: str) -> tuple[int, str]:
+        found = [known[w] for w in words.findall(text)]
+        return sum(n for n, _ in found), ",".join([ids for _, ids in found])
+
+    return encode
+
+
+def decoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
+    """Function from ids joined by commas to the bytes that they stand for."""
+    pieces = {str(rank): token for token, rank in ranks.items()}
+    return lambda ids: b"".join([pieces[i] for i in ids.split(",")]) if ids else b""
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def _slices(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in parts:
+        for at in range(0, len(part), ROWS_AT_ONCE):
+            yield part.iloc[at : at + ROWS_AT_ONCE]
+
+
 def encode_documents(
     docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN
 ) -> DataFrame:
@@ -85,38 +114,47 @@ def encode_documents(
     """
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, known = regex.compile(pattern), WordEncoder(ranks)
-        for part in parts:
-            counts, texts = [], []
-            for text in part["text"]:
-                found = [known[w] for w in words.findall(text)]
-                counts.append(sum(n for n, _ in found))
-                texts.append(",".join([ids for _, ids in found]))
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": counts, "ids": texts})
+        encoded = encoder(ranks, pattern)
+        for part in _slices(parts):
+            found = pd.DataFrame([encoded(t) for t in part["text"]], columns=["n_tokens", "ids"])
+            yield found.assign(doc_id=part["doc_id"].to_numpy())
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, n_tokens long, ids string")
+    return _texts(docs, id_col, text_col).mapInPandas(encode, "doc_id long, n_tokens long, ids string")
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes that its ids stand for."""
-    size = max(ranks.values(), default=-1) + 1
-    pieces = [b""] * size
-    for token, rank in ranks.items():
-        pieces[rank] = token
-    by_id = {str(i): piece for i, piece in enumerate(pieces)}
 
     @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda text: b"".join([by_id[i] for i in text.split(",")]) if text else b"")
+    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoded = decoder(ranks)
+        for ids in parts:
+            yield ids.map(decoded)
 
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN
+) -> DataFrame:
+    """:func:`encode_documents` with ``decoded``, the bytes decoded from the ids, in one pass.
+
+    The ids do not travel to a second Python process, and a task holds only few
+    documents' ids and bytes at once.
+    """
+
+    def both(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoded, decoded = encoder(ranks, pattern), decoder(ranks)
+        for part in _slices(parts):
+            found = pd.DataFrame([encoded(t) for t in part["text"]], columns=["n_tokens", "ids"])
+            yield found.assign(doc_id=part["doc_id"].to_numpy(), decoded=[decoded(ids) for ids in found["ids"]])
+
+    return _texts(docs, id_col, text_col).mapInPandas(both, "doc_id long, n_tokens long, ids string, decoded binary")
+
+
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded bytes of every document."""
-    ranks = read_ranks(rank_file)
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_and_decode(docs, read_ranks(rank_file)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
