@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """doc_id, n_tokens, ids and the digest of the bytes decoded from them."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
-    return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.encode_and_decode(docs, ranks).select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
