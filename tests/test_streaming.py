@@ -125,6 +125,18 @@ def test_empty_inbox_writes_nothing(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/out")
 
 
+def test_second_run_in_an_hour_keeps_the_first(spark, scratch_dir):
+    inbox, run_ts = f"{scratch_dir}/inbox", dt.datetime(2024, 1, 1, 5)
+    os.makedirs(inbox)
+    for name in ("a", "b"):
+        # A made-up applicant per file, rejected for the mobile number.
+        with open(f"{inbox}/{name}.csv", "w") as landed:
+            landed.write(f"name,email,date_of_birth,mobile_no\nAda {name},{name}@mail.com,1990-01-01,12\n")
+        ingest.run_hourly(spark, inbox, f"{scratch_dir}/out", f"{scratch_dir}/archive", f"{scratch_dir}/ckpt", run_ts)
+    rows = ingest.read_outputs(spark, f"{scratch_dir}/out", "20240101/05/batch=*").collect()
+    assert sorted(r.name for r in rows) == ["Ada a", "Ada b"]
+
+
 def test_member_merge_is_idempotent_and_order_free(spark, scratch_dir):
     # Made-up member rows: two versions of m1, and an exact copy of m2.
     cols = ("id string, username string, password string, first_name string, last_name string, mobile string, "
