@@ -17,12 +17,6 @@ from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id is not in ``dropped`` (a column ``dropped_id``)."""
-    gone = stored(dropped, "dropped-documents")
-    return docs.join(gone, docs["doc_id"] == gone["dropped_id"], "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the classifier, fitted on the labels table, scores below 0.5."""
     model = toxicity.fit_on_labels(docs, read_table(spark, root, "labels"))
@@ -30,15 +24,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of documents with equal texts, the one with the largest id."""
-    found = exact_dedup.exact_duplicates(docs)
-    return without(docs, found.where("doc_id != keep_id").select(F.col("doc_id").alias("dropped_id")))
+    """Of rows with equal texts, the one with the largest id.
+
+    Rows are told apart by id and text, so an id that stands for several texts loses only
+    the texts that another row keeps. Of rows that repeat both, one stays.
+    """
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    rows = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text_sha256")).alias("key"), F.struct("*").alias("doc"))
+    found = exact_dedup.exact_duplicates(docs).groupBy(F.struct("doc_id", "text_sha256").alias("found"))
+    copies = stored(found.agg(F.max("kept").alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "exact-copies")
+    alone = rows.join(copies, F.col("key") == F.col("found"), "left_anti").select("doc")
+    # Mostly an empty table; stored by itself, it is small enough to spare the documents a second shuffle.
+    repeats = stored(copies.where("stays"), "repeated-rows")
+    repeated = rows.join(repeats, F.col("key") == F.col("found"), "left_semi").groupBy("key").agg(F.min("doc").alias("doc"))
+    return alone.unionByName(repeated.select("doc")).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of documents with close fingerprints, the one with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    return without(docs, found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")))
+    """Of each group of documents with close fingerprints, the one with the smallest id.
+
+    Rows are told apart by id and text, as an id may stand for several texts.
+    """
+    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    found = simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    copies = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("found")), "near-copies")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    return rows.join(copies, F.col("key") == F.col("found"), "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
