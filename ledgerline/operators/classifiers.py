@@ -437,10 +437,24 @@ def boosted_trees(features_df: DataFrame, rounds: int = 20, seed: int = 42) -> D
 
 
 def _split_candidates(train: DataFrame, features: Sequence[str], max_bins: int) -> dict[str, list[float]]:
-    """Up to ``max_bins - 1`` thresholds per feature, from a quantile sketch (all values when few)."""
-    probs = [i / max_bins for i in range(1, max_bins)]
-    row = train.agg(*[F.percentile_approx(f, probs, 10 * max_bins).alias(f) for f in features]).first()
-    return {f: sorted(set(row[f] or [])) for f in features}
+    """Thresholds per feature: every value if there are at most ``max_bins``, else quantiles from a sketch."""
+    from pyspark.sql import Window
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+    in_order = Window.partitionBy("feature").orderBy("value")
+    few = (
+        train.select(pairs.alias("pair")).select("pair.*").distinct()
+        .withColumn("n", F.row_number().over(in_order)).where(F.col("n") <= max_bins + 1)
+    )
+    cuts: dict[str, list[float]] = {f: [] for f in features}
+    for r in few.orderBy("feature", "n").collect():
+        cuts[r["feature"]].append(r["value"])
+    many = [f for f in features if len(cuts[f]) > max_bins]
+    if many:
+        probs = [i / max_bins for i in range(1, max_bins)]
+        row = train.agg(*[F.percentile_approx(f, probs, 10 * max_bins).alias(f) for f in many]).first()
+        cuts |= {f: sorted(set(row[f])) for f in many}
+    return cuts
 
 
 def _bin_columns(features: Sequence[str], cuts: dict[str, list[float]]) -> list[Column]:
@@ -451,7 +465,7 @@ def _bin_columns(features: Sequence[str], cuts: dict[str, list[float]]) -> list[
     ]
 
 
-def _weighted_bins(data: DataFrame, features: Sequence[str], stumps: list, n_bins: int):
+def _weighted_bins(data: DataFrame, features: Sequence[str], stumps: list):
     """Weighted label totals per (feature, bin) of rows carrying ``_b<i>`` bin columns.
 
     Every task turns its rows into weights with NumPy (exp of the summed weights
@@ -476,9 +490,8 @@ def _weighted_bins(data: DataFrame, features: Sequence[str], stumps: list, n_bin
             w = np.exp(log_w)
             out = []
             for i in range(d):
-                key = pdf[f"_b{i}"].to_numpy() * 1000 + y
-                sums = pd.Series(w).groupby(key).sum()
-                out += [(i, int(k) // 1000, int(k) % 1000, float(v)) for k, v in sums.items()]
+                sums = pd.Series(w).groupby([pdf[f"_b{i}"].to_numpy(), y]).sum()
+                out += [(i, int(b), int(lab), float(v)) for (b, lab), v in sums.items()]
             yield pd.DataFrame(out, columns=["f", "b", "label", "w"])
 
     # Task histograms are added up in Spark, so the driver receives one row per
@@ -543,7 +556,7 @@ def adaboost(features_df: DataFrame, rounds: int = 50, max_bins: int = 64) -> Da
     """Multiclass AdaBoost (SAMME) over weighted one-split Gini trees.
 
     Each round is one pass over the persisted training rows: weighted label
-    totals per (feature, quantile bin), at most features x bins x labels numbers,
+    totals per (feature, bin between thresholds), at most features x bins x labels numbers,
     from which the best Gini split and its weighted error follow. Row weights are
     recomputed in each task from the stumps so far, so no lineage builds up.
     """
@@ -554,7 +567,7 @@ def adaboost(features_df: DataFrame, rounds: int = 50, max_bins: int = 64) -> Da
     base = train.select("label", *FEATURES, *_bin_columns(FEATURES, cuts)).persist()
     stumps: list[tuple[tuple, float]] = []
     for _ in range(rounds):
-        st = _best_stump(_weighted_bins(base, FEATURES, stumps, max_bins), FEATURES, cuts, labels)
+        st = _best_stump(_weighted_bins(base, FEATURES, stumps), FEATURES, cuts, labels)
         err = st[4]
         if err <= 0:
             stumps.append((st, 1.0))
@@ -691,7 +704,7 @@ def classification_scores(predictions: DataFrame, model: str) -> DataFrame:
     )
 
 
-def knn_classifier(features_df: DataFrame, k: int = 5, radius: float = 0.5, max_rounds: int = 40) -> DataFrame:
+def knn_classifier(features_df: DataFrame, k: int = 5, radius: float = 0.5) -> DataFrame:
     """Vote of the ``k`` nearest training rows (standardised Euclidean distance), exact.
 
     Pairs are never formed between all test and training rows. Training rows are
@@ -700,7 +713,8 @@ def knn_classifier(features_df: DataFrame, k: int = 5, radius: float = 0.5, max_
     is joined (an equi-join on cell ids) with the training vectors of its own
     and the adjacent cells, which contain every training row within ``radius``.
     A test vector with at least ``k`` training rows within ``radius`` is done: its
-    k nearest are among them. The others retry with the radius doubled. Among
+    k nearest are among them. The others retry with the radius doubled until none is
+    left, however far away a row lies. Without training rows nothing is predicted. Among
     equally distant rows the smaller label is taken first, which is one valid
     choice of neighbours; the vote's ties go to the smaller label.
     """
@@ -715,6 +729,8 @@ def knn_classifier(features_df: DataFrame, k: int = 5, radius: float = 0.5, max_
     train_vecs = scaler.apply(train).groupBy(*feats, "label").agg(F.count(F.lit(1)).alias("cnt")).persist()
     total = train_vecs.agg(F.sum("cnt")).first()[0] or 0
     need = min(k, total)
+    if need == 0:
+        return test.limit(0).select("eval_id", "label", F.lit(0).alias("prediction"))
     queries = scaler.apply(test).select(*feats).distinct().withColumn(
         "qid", F.xxhash64(*[F.col(f) for f in feats])
     ).persist()
@@ -724,9 +740,7 @@ def knn_classifier(features_df: DataFrame, k: int = 5, radius: float = 0.5, max_
     votes_parts = []
     done_ids = None
     r = radius
-    for _ in range(max_rounds):
-        if need == 0:
-            break
+    while True:
         pending = queries if done_ids is None else queries.join(done_ids, "qid", "left_anti")
         cells_t = train_vecs.select(
             *[F.col(f).alias(f"t_{f}") for f in feats], "label", "cnt",

@@ -204,3 +204,18 @@ def test_calibrated_probabilities(spark):
     k = len({r[1] for r in rows if r[8] and not r[7]})
     assert all(1.0 / k - 1e-9 <= r.probability <= 1.0 for r in out)
     assert len(out) == sum(1 for r in rows if r[8] and r[7])
+
+
+def test_knn_predicts_a_row_far_from_all_others(spark):
+    train = [(i, i % 2, *[float(i % 3)] * 5, False, True) for i in range(30)]
+    far = (99, 1, *[1e15] * 5, True, True)
+    assert [r.eval_id for r in clf.knn_classifier(spark.createDataFrame([*train, far], SCHEMA)).collect()] == [99]
+    assert clf.knn_classifier(spark.createDataFrame([far], SCHEMA)).collect() == []
+
+
+def test_adaboost_splits_at_a_rare_value_and_keeps_large_labels(spark):
+    # Label 1500 goes with a value that two rows in a thousand have; no quantile falls on it.
+    rows = [(i, 1500 if i < 2 else 0, 0.0 if i < 2 else float(1 + i % 3), 1.0, 1.0, 1.0, 1.0, False, True) for i in range(1000)]
+    rows += [(2000, 1500, 0.0, 1.0, 1.0, 1.0, 1.0, True, True), (2001, 0, 2.0, 1.0, 1.0, 1.0, 1.0, True, True)]
+    got = {r.eval_id: r.prediction for r in clf.adaboost(spark.createDataFrame(rows, SCHEMA), rounds=3).collect()}
+    assert got == {2000: 1500, 2001: 0}

@@ -66,3 +66,11 @@ def test_map_values_and_conform_table(spark):
     spec = cons.TableSpec("t", key="k", max_length={"m": 8})
     rows = {r.k: (r.n, r.violations) for r in cons.conform_table(df, {"n": "int"}, spec).collect()}
     assert rows == {"a": (12, ["m: too long"]), "b": (None, ["n: uncastable"]), "z": (None, [])}
+
+
+def test_broken_json_file_is_reported(spark, scratch_dir):
+    # A made-up file that was cut off in transfer.
+    with open(f"{scratch_dir}/cut.json", "w") as cut:
+        cut.write('[{"Area": "a", "Date": "2020-01-01", "Cases": 1}, {"Area": "a", "Da')
+    with pytest.raises(Exception, match="cut.json"):
+        files.json_array_scan(spark, f"{scratch_dir}/*.json", "Area string, Date string, Cases bigint").collect()

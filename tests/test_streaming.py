@@ -135,6 +135,8 @@ def test_second_run_in_an_hour_keeps_the_first(spark, scratch_dir):
         ingest.run_hourly(spark, inbox, f"{scratch_dir}/out", f"{scratch_dir}/archive", f"{scratch_dir}/ckpt", run_ts)
     rows = ingest.read_outputs(spark, f"{scratch_dir}/out", "20240101/05/batch=*").collect()
     assert sorted(r.name for r in rows) == ["Ada a", "Ada b"]
+    assert os.listdir(inbox) == []
+    assert sorted(os.listdir(f"{scratch_dir}/archive{inbox}")) == ["a.csv", "b.csv"]
 
 
 def test_member_merge_is_idempotent_and_order_free(spark, scratch_dir):
