@@ -112,6 +112,8 @@ def write_archives(
         F.col(url_col).alias("url"),
         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"),
     )
+    # Stored, as a scan repeated after an executor was lost may number the rows otherwise.
+    records = stored(records, "warc-records", compression="zstd")
     digests = stored(payload_digests(records), "payload-digests")
     firsts = (
         digests.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
