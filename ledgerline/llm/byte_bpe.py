@@ -64,18 +64,17 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class WordEncoder(dict):
-    """Word to (number of ids, ids as text), encoded when first met."""
+    """Word to its ids in decimal, joined by commas; encoded when first met."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, word: str) -> tuple[int, str]:
+    def __missing__(self, word: str) -> str:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = merge_word(word.encode(), self.ranks)
-        self[word] = found = (len(ids), ",".join(map(str, ids)))
-        return found
+        self[word] = ids = ",".join(map(str, merge_word(word.encode(), self.ranks)))
+        return ids
 
 
 def encoder(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[str], tuple[int, str]]:
@@ -83,8 +82,8 @@ def encoder(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[str],
     words, known = regex.compile(pattern), WordEncoder(ranks)
 
     def encode(text: str) -> tuple[int, str]:
-        found = [known[w] for w in words.findall(text)]
-        return sum(n for n, _ in found), ",".join([ids for _, ids in found])
+        ids = ",".join([known[w] for w in words.findall(text)])
+        return ids.count(",") + 1 if ids else 0, ids
 
     return encode
 
