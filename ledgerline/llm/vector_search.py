@@ -9,6 +9,7 @@ nearest one. Lists and their queries meet in blocks of bounded size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,10 +28,12 @@ SAMPLE_ROWS = 20_000
 LIST_ROWS = 400
 MAX_LISTS = 2048
 GRAPH_DEGREE = 16
+#: Least number of centroids whose neighbours are looked at; a search for more lists looks at as many as it wants.
 GRAPH_STEPS = 48
 #: A vector goes to every list at most this much farther than its nearest, and to so many lists at most.
 STORE_RATIO, STORE_LISTS = 1.1, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.4, 48
+#: A query reads lists within this ratio: up to so many, or this share of all lists if that is more.
+SEARCH_RATIO, SEARCH_LISTS, SEARCH_SHARE = 1.4, 48, 0.15
 BLOCK_ROWS = 2048
 
 
@@ -79,7 +82,7 @@ def nearest_lists(vectors: np.ndarray, index: Index, ratio: float, most: int) ->
     entry = np.unique(np.linspace(0, lists - 1, min(lists, GRAPH_DEGREE)).astype(int))
     known[:, entry] = vectors @ index.centroids[entry].T
     open_ = known.copy()
-    for _ in range(min(GRAPH_STEPS, lists)):
+    for _ in range(min(max(GRAPH_STEPS, most), lists)):
         best = open_.argmax(axis=1)
         open_[rows, best] = -np.inf
         near = index.graph[best]
@@ -94,6 +97,15 @@ def nearest_lists(vectors: np.ndarray, index: Index, ratio: float, most: int) ->
     return row, chosen[row, rank]
 
 
+def lists_to_search(index: Index) -> int:
+    """Most lists that a query reads.
+
+    It grows with the index: in many dimensions near vectors are spread over a share of
+    the lists, not over a fixed number.
+    """
+    return max(SEARCH_LISTS, math.ceil(SEARCH_SHARE * len(index.centroids)))
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """vec_id and vector (doubles) of the rows that can be compared.
 
@@ -178,7 +190,7 @@ def nearest_vectors(
     asked = stored(rows.where(F.col("vec_id") % query_step == 0).join(distinct, "vector").select(F.col("vec_id").alias("query_id"), "key"), "vector-queries")
     vectors = distinct.select("key", "vector")
     postings = stored(in_lists(vectors, index, STORE_RATIO, STORE_LISTS), "postings")
-    queries = stored(in_lists(vectors.join(asked.select("key").distinct(), "key"), index, SEARCH_RATIO, SEARCH_LISTS), "query-lists")
+    queries = stored(in_lists(vectors.join(asked.select("key").distinct(), "key"), index, SEARCH_RATIO, lists_to_search(index)), "query-lists")
     found = search_blocks(postings, queries, neighbours + 1).distinct()
 
     by_query = Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id")
