@@ -2,8 +2,8 @@
 
 A page becomes a tree of elements. Every text block earns points for its length and
 commas, discounted by the share of its text that is links, and passes them to its
-ancestors. The best container is kept with those siblings that score well enough;
-menus, adverts, forms, comments and the like are left out wherever they stand.
+ancestors. Menus, adverts, forms, comments and the like are left out wherever they
+stand. All other text is kept, however short its section is.
 """
 
 from __future__ import annotations
@@ -175,21 +175,7 @@ def main_text(page: str) -> str:
     for node in reversed(nodes[1:]):
         node.parent.size += node.size
         node.parent.links += node.links
-    kept = [n for n in nodes if not n.drop and n.size and n.tag not in PARAGRAPHS]
-    if not kept:
-        return ""
-    value = lambda n: (n.score + MAIN_BONUS.get(n.tag, 0.0)) * (1 - n.links / n.size)
-    best = max(kept, key=value)
-    if best.parent is None:
-        return "\n".join(_blocks(best))
-    least = max(10.0, 0.2 * value(best))
-    parts: list[str] = []
-    for near in best.parent.children:
-        if isinstance(near, str):
-            parts += [near] if best.tag not in MAIN_BONUS else []
-        elif near is best or not near.drop and near.size and (value(near) >= least or near.tag in PARAGRAPHS and near.links < 0.25 * near.size and best.tag not in MAIN_BONUS):
-            parts += _blocks(near)
-    return "\n".join(parts)
+    return "\n".join(_blocks(nodes[0]))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -16,3 +16,10 @@ def test_article_without_its_surroundings():
 
 def test_pages_without_text():
     assert [main_text(p) for p in ("", "<p>", "<nav>menu</nav>", "<!-- x")] == [""] * 4
+
+
+def test_short_sections_beside_a_long_one():
+    long = "<section>" + "<p>One, two, three, four</p>" * 40 + "</section>"
+    for tag in ("article", "main", "div"):
+        page = f"<body><nav>Menu</nav><{tag}>{long}<section><p>The end.</p></section></{tag}><footer>x</footer>"
+        assert main_text(page).split("\n") == ["One, two, three, four"] * 40 + ["The end."]
