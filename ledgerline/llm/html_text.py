@@ -3,7 +3,8 @@
 A page becomes a tree of elements. Every text block earns points for its length and
 commas, discounted by the share of its text that is links, and passes them to its
 ancestors. Menus, adverts, forms, comments and the like are left out wherever they
-stand. All other text is kept, however short its section is.
+stand. All other text is kept, however short its section is. A class or id that sounds
+unwanted is not believed on the elements around the best article.
 """
 
 from __future__ import annotations
@@ -43,18 +44,36 @@ UNWANTED_NAMES = re.compile(
     r"share|sharing|sidebar|social|sponsor|sponsored|subscribe|taboola|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-MAIN_BONUS = {"article": 25.0, "main": 15.0}
+#: Names that tell how a page is laid out, not what the element holds.
+LAYOUT_NAMES = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed)$", re.IGNORECASE)
+MAIN_TAGS = {"article", "main"}
 
 
 class Node:
-    """An element: its text blocks and child elements in page order."""
+    """An element: its text blocks and child elements in page order.
 
-    __slots__ = ("children", "drop", "links", "parent", "score", "size", "tag")
+    ``named`` marks one whose class or id sounds unwanted; ``held`` counts the text in it
+    whether named or not, ``size`` only what is kept.
+    """
+
+    __slots__ = ("children", "drop", "held", "links", "named", "parent", "score", "size", "tag")
 
-    def __init__(self, tag: str, parent: Node | None, drop: bool) -> None:
-        self.tag, self.parent, self.drop = tag, parent, drop
+    def __init__(self, tag: str, parent: Node | None, drop: bool, named: bool = False) -> None:
+        self.tag, self.parent, self.drop, self.named = tag, parent, drop, named
         self.children: list[Node | str] = []
-        self.score, self.size, self.links = 0.0, 0, 0
+        self.score, self.held, self.size, self.links = 0.0, 0, 0, 0
+
+
+def _attributes(attrs: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attrs)}
+
+
+def _named_unwanted(tag: str, attrs: str) -> bool:
+    if not attrs.strip() or tag in ("body", "html", "article", "main"):
+        return False
+    found = _attributes(attrs)
+    names = f"{found.get('class', '')} {found.get('id', '')}".split()
+    return any(UNWANTED_NAMES.search(name) and not LAYOUT_NAMES.search(name) for name in names)
 
 
 def _unwanted(tag: str, attrs: str, parent: Node) -> bool:
@@ -62,20 +81,18 @@ def _unwanted(tag: str, attrs: str, parent: Node) -> bool:
         return True
     if tag == "header":  # a page's header, not the one that holds an article's own headline
         up: Node | None = parent
-        while up is not None and up.tag not in MAIN_BONUS:
+        while up is not None and up.tag not in MAIN_TAGS:
             up = up.parent
         if up is None:
             return True
     if not attrs.strip() or tag in ("body", "html", "article", "main"):
         return False
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attrs)}
+    found = _attributes(attrs)
     return bool(
         "hidden" in found
         or found.get("aria-hidden", "").lower() == "true"
         or found.get("role", "").lower() in UNWANTED_ROLES
         or re.search(r"display\s*:\s*none", found.get("style", ""), re.IGNORECASE)
-        or UNWANTED_NAMES.search(found.get("class", ""))
-        or UNWANTED_NAMES.search(found.get("id", ""))
     )
 
 
@@ -89,16 +106,17 @@ def parse(page: str) -> list[Node]:
         block = " ".join("".join(text).split())
         if block and not here.drop:
             here.children.append(block)
+            here.held += len(block)
             here.size += len(block)
             here.links += min(linked, len(block))
             points = (1 + block.count(",") + min(len(block) / 100, 3)) * (1 - min(1.0, linked / len(block)))
-            up, share = here.parent if here.tag in PARAGRAPHS and here.parent else here, 1.0
+            up, share = here.parent if here.tag in PARAGRAPHS and here.parent and not here.named else here, 1.0
             depth = 0
             while up is not None:
                 up.score += points * share
                 depth += 1
                 share = 1 / (2 if depth == 1 else 3 * depth)
-                up = up.parent
+                up = None if up.named else up.parent
         text.clear()
         linked = 0
 
@@ -126,7 +144,7 @@ def parse(page: str) -> list[Node]:
             continue
         if tag in INLINE:
             if not ending:
-                if not _unwanted(tag, token["attrs"], here):
+                if not (_unwanted(tag, token["attrs"], here) or _named_unwanted(tag, token["attrs"])):
                     inline.append(tag)
                     continue
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
@@ -147,7 +165,7 @@ def parse(page: str) -> list[Node]:
             if up.tag in ends:
                 here = up.parent or root
             up = up.parent or root
-        here = Node(tag, here, here.drop or _unwanted(tag, token["attrs"], here))
+        here = Node(tag, here, here.drop or _unwanted(tag, token["attrs"], here), _named_unwanted(tag, token["attrs"]))
         here.parent.children.append(here)
         nodes.append(here)
     end_block()
@@ -169,12 +187,38 @@ def _is_menu(node: Node) -> bool:
     return node.tag in ("ul", "ol", "dl", "table") and node.size > 0 and node.links > 0.6 * node.size
 
 
+def _drop_named(nodes: list[Node]) -> None:
+    """Drop the elements with unwanted names, save those around the page's main text.
+
+    That is the best article, and what holds most of the text in it; without an article,
+    what holds most of the page's text.
+    """
+    for node in reversed(nodes[1:]):
+        node.parent.held += node.held
+    articles = [n for n in nodes if n.tag in MAIN_TAGS and n.held]
+    best = max(articles or nodes[:1], key=lambda n: n.score)
+    inside, around = {best}, {best}
+    for node in nodes[1:]:
+        if node.parent in inside:
+            inside.add(node)
+            if node.named and 2 * node.held > best.held and (node.score > best.score or not articles):
+                around.add(node)
+    for node in reversed(nodes[1:]):
+        if node in around:
+            node.named = False
+            around.add(node.parent)
+    for node in nodes[1:]:
+        node.drop = node.drop or node.named or node.parent.drop
+
+
 def main_text(page: str) -> str:
     """The page's main text: blocks in page order, one per line; empty if there is none."""
     nodes = parse(page)
+    _drop_named(nodes)
     for node in reversed(nodes[1:]):
-        node.parent.size += node.size
-        node.parent.links += node.links
+        if not node.drop:
+            node.parent.size += node.size
+            node.parent.links += node.links
     return "\n".join(_blocks(nodes[0]))
 
 

@@ -23,3 +23,16 @@ def test_short_sections_beside_a_long_one():
     for tag in ("article", "main", "div"):
         page = f"<body><nav>Menu</nav><{tag}>{long}<section><p>The end.</p></section></{tag}><footer>x</footer>"
         assert main_text(page).split("\n") == ["One, two, three, four"] * 40 + ["The end."]
+
+
+def test_unwanted_names_around_the_main_text():
+    comments = "<div id=comments>" + "<article class=comment><p>Me too</p></article>" * 9 + "</div>"
+    for name in ("site-content has-sidebar", "content-area no-sidebar", "post comments-open", "social widget"):
+        for text in ("<article><p>One, two<p>Three</article>", "<main><section><p>One, two<p>Three</section></main>"):
+            assert main_text(f"<body><div class='{name}'>{text}</div>{comments}") == "One, two\nThree"
+        assert main_text(f"<div class=ad>Buy</div><div class='{name}'><p>One, two<p>Three</div>") == "One, two\nThree"
+
+
+def test_unwanted_names_inside_an_article():
+    body = "<div class='social-post'>" + "<p>One, two</p>" * 5 + "</div>"
+    assert main_text(f"<article><h1>Head</h1>{body}<div class=share>Share</div></article>") == "\n".join(["Head"] + ["One, two"] * 5)
