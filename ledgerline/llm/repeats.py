@@ -215,12 +215,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     (maximal removed runs) and kept (the remaining bytes).
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    doc_id = F.col(id_col).cast("long")
+    # Joins need keys that are never null, so a missing id becomes 0 and is told apart by the text key.
+    texts = docs.select(
+        F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("no_id"), F.xxhash64(text, doc_id.isNull()).alias("text_key"), text.alias("text")
+    )
 
     def remove(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             rows = []
-            for doc_id, text, spans in zip(part["doc_id"], part["text"], part["spans"], strict=True):
+            for doc_id, no_id, text, spans in zip(part["doc_id"], part["no_id"], part["text"], part["spans"], strict=True):
                 data = text.encode()
                 kept, n_spans, at, end = [], 0, 0, -1
                 for a, b in sorted((s["start"], s["end"]) for s in (() if spans is None else spans)):
@@ -229,13 +233,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                         kept.append(data[at:a])
                     at = end = max(end, b)
                 kept = b"".join([*kept, data[at:]])
-                rows.append((doc_id, len(data), len(data) - len(kept), n_spans, kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                rows.append((doc_id, no_id, len(data), len(data) - len(kept), n_spans, kept))
+            yield pd.DataFrame(rows, columns=["doc_id", "no_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
-        texts.join(repeated_spans(texts, length), ["doc_id", "text_key"], "left")
-        .select("doc_id", "text", "spans")
-        .mapInPandas(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        texts.join(repeated_spans(texts.drop("no_id"), length), ["doc_id", "text_key"], "left")
+        .select("doc_id", "no_id", "text", "spans")
+        .mapInPandas(remove, "doc_id long, no_id boolean, n_bytes long, n_removed long, n_spans long, kept binary")
+        .select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
     )
 
 
