@@ -11,74 +11,12 @@ and splits every table into a quarantine part and a clean part.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-AUDIT = ("created_by", "modified_by")
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """Keys, required columns, references and limits declared for one table."""
-
-    name: str
-    key: str = "id"
-    required: tuple[str, ...] = ()
-    references: tuple[tuple[str, str], ...] = ()  # (column, parent table); the parent key is ``id``
-    max_length: Mapping[str, int] = field(default_factory=dict)
-    max_abs: Mapping[str, float] = field(default_factory=dict)  # |value| must stay below
-
-
-def _audit_refs() -> tuple[tuple[str, str], ...]:
-    return tuple((c, "shop_users") for c in AUDIT)
-
-
-# The declared schema of the shop tables.
-SHOP_SPECS: tuple[TableSpec, ...] = (
-    TableSpec("shop_users", required=("id", "name"), max_length={"name": 255}),
-    TableSpec(
-        "members",
-        required=("id", "username", "password", "last_name", "mobile", "email", "birthday", *AUDIT),
-        references=_audit_refs(),
-        max_length={"mobile": 8, "birthday": 8, "id": 255, "username": 255, "password": 255,
-                    "first_name": 255, "last_name": 255, "email": 255},
-    ),
-    TableSpec("product_categories", required=("id", "name", *AUDIT), references=_audit_refs(),
-              max_length={"name": 255}),
-    TableSpec("discounts", required=("id", "name", "discount_percent", "active", *AUDIT), references=_audit_refs(),
-              max_length={"name": 255}, max_abs={"discount_percent": 10.0}),
-    TableSpec(
-        "products",
-        required=("id", "name", "category_id", "inventory_id", "discount_id", *AUDIT),
-        references=(("category_id", "product_categories"), ("discount_id", "discounts"), *_audit_refs()),
-        max_length={"name": 255, "sku": 8},
-    ),
-    TableSpec(
-        "shop_orders",
-        required=("id", "member_id", "total", *AUDIT),
-        references=(("member_id", "members"), ("payment_id", "payments"), *_audit_refs()),
-        max_length={"member_id": 255},
-    ),
-    TableSpec(
-        "payments",
-        required=("id", "order_id", "member_id", "amount", "provider", "status", *AUDIT),
-        references=_audit_refs(),
-        max_length={"member_id": 255, "provider": 255, "status": 255},
-    ),
-    TableSpec(
-        "order_lines",
-        required=("id", "order_id", "product_id", "quantity", *AUDIT),
-        references=(("order_id", "shop_orders"), ("product_id", "products"), *_audit_refs()),
-    ),
-    TableSpec(
-        "member_sessions",
-        required=("id", "member_id", *AUDIT),
-        references=(("member_id", "members"), *_audit_refs()),
-        max_length={"member_id": 255},
-    ),
-)
+from ledgerline.operators.shop_schema import SHOP_SPECS, TableSpec
+
 
 def _text(c: Column) -> Column:
     """A value as text; decimals keep their declared scale (two places for money)."""
@@ -118,16 +56,15 @@ def not_null_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> Da
 def duplicate_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     """``(table_name, key_value, rows, distinct_rows)`` for NULL keys and keys on several rows.
 
-    Copies of one row collapse in the map-side part of the distinct count, so a
-    key stored many times does not move many rows.
+    Keys are counted first, so only they are shuffled. Whole rows are then read again
+    for the few keys on several rows; copies of one row collapse before they move.
     """
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    grouped = df.groupBy(_text(F.col(spec.key)).alias("key_value")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_rows")
-    )
-    return grouped.where(F.col("key_value").isNull() | (F.col("rows") > 1)).select(
-        F.lit(spec.name).alias("table_name"), "key_value", "rows", "distinct_rows"
-    )
+    key = _text(F.col(spec.key))
+    repeated = df.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = repeated.where(F.col("key_value").isNull() | (F.col("rows") > 1))
+    whole = df.select(key.alias("_key"), F.struct("*").alias("_row"))
+    compared = whole.join(repeated, F.col("_key").eqNullSafe(F.col("key_value"))).groupBy("key_value", "rows")
+    return compared.agg(F.count_distinct("_row").alias("distinct_rows")).select(F.lit(spec.name).alias("table_name"), "key_value", "rows", "distinct_rows")
 
 
 def primary_key_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
@@ -140,12 +77,14 @@ def _parent_keys(parent: DataFrame, key: str = "id") -> DataFrame:
     return parent.select(F.col(key).alias("_parent")).where(F.col("_parent").isNotNull())
 
 
-def reference_cells(tables: Mapping[str, DataFrame], parent: str, specs=SHOP_SPECS) -> DataFrame:
-    """``(table_name, row_id, column_name, value)`` for every non-NULL reference to ``parent``.
+REFERENCE = "table_name string, row_id string, parent string, column_name string, value string"
 
-    One scan per child table: its columns referring to ``parent`` are exploded
-    into rows, with the value as text so references of every key type share one
-    column.
+
+def reference_cells(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
+    """``(table_name, row_id, parent, column_name, value)`` for every non-NULL reference to a known table.
+
+    One scan per child table. The value is text, so that references of every key type
+    share one column.
     """
     spark = next(iter(tables.values())).sparkSession
     parts = []
@@ -153,41 +92,32 @@ def reference_cells(tables: Mapping[str, DataFrame], parent: str, specs=SHOP_SPE
         if s.name not in tables:
             continue
         df = tables[s.name]
-        cols = [c for c, p in s.references if p == parent and c in df.columns]
-        if not cols:
-            continue
-        cells = F.filter(
-            F.array(*[
-                F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), _text(F.col(c)).alias("value")))
-                for c in cols
-            ]),
-            lambda x: x.isNotNull(),
-        )
-        parts.append(
-            df.select(F.lit(s.name).alias("table_name"), _text(F.col(s.key)).alias("row_id"), F.explode(cells).alias("r"))
-            .select("table_name", "row_id", "r.column_name", "r.value")
-        )
-    return _union(parts, spark, "table_name string, row_id string, column_name string, value string")
+        cells = [
+            F.when(F.col(c).isNotNull(), F.struct(F.lit(p).alias("parent"), F.lit(c).alias("column_name"), _text(F.col(c)).alias("value")))
+            for c, p in s.references
+            if p in tables and c in df.columns
+        ]
+        if cells:
+            rows = df.select(F.lit(s.name).alias("table_name"), _text(F.col(s.key)).alias("row_id"), F.explode(F.array_compact(F.array(*cells))).alias("r"))
+            parts.append(rows.select("table_name", "row_id", "r.*"))
+    return _union(parts, spark, REFERENCE)
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
     """One row per (table_name, row_id, column_name, missing_value) with its count of child rows.
 
-    References are checked per parent table: the distinct referenced values are
-    compared with the parent's keys first (copies and hot values collapse in the
-    map-side distinct), so the anti join sees each value once; the missing values
-    are then matched back to the child rows. Adaptive execution broadcasts a
-    side that turns out small and splits skewed partitions otherwise.
+    All references are checked together. Their distinct values (copies and hot values
+    collapse before the shuffle) are compared with the keys of all parents; the few
+    missing ones are then matched back to the child rows. A table is so read at most three
+    times, whatever the number of references. Adaptive execution broadcasts a side that
+    turns out small and splits skewed partitions otherwise.
     """
     spark = next(iter(tables.values())).sparkSession
     parents = sorted({p for s in specs if s.name in tables for _, p in s.references if p in tables})
-    parts = []
-    for parent in parents:
-        cells = reference_cells(tables, parent, specs)
-        keys = _parent_keys(tables[parent]).select(_text(F.col("_parent")).alias("value"))
-        missing = cells.select("value").distinct().join(keys, "value", "left_anti")
-        parts.append(cells.join(missing, "value", "left_semi"))
-    rows = _union(parts, spark, "table_name string, row_id string, column_name string, value string")
+    keys = [_parent_keys(tables[p]).select(F.lit(p).alias("parent"), _text(F.col("_parent")).alias("value")) for p in parents]
+    cells = reference_cells(tables, specs)
+    missing = cells.select("parent", "value").distinct().join(_union(keys, spark, "parent string, value string"), ["parent", "value"], "left_anti")
+    rows = cells.join(missing, ["parent", "value"], "left_semi")
     return rows.groupBy("table_name", "row_id", "column_name", F.col("value").alias("missing_value")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
@@ -250,24 +180,49 @@ def all_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFra
     return nn.unionByName(pk).unionByName(fk).unionByName(lim)
 
 
-def conform_table(df: DataFrame, schema: Mapping[str, str], spec: TableSpec | None = None) -> DataFrame:
-    """Cast ``df`` to a declared ``schema`` (column -> type) and name each row's violations.
+PROBLEM = "struct<column_name: string, value: string, problem: string>"
 
-    Casting uses ``try_cast``: a value that does not convert becomes NULL and
-    its column is listed as ``'<column>: uncastable'`` in the ``violations``
-    array, next to the length and range breaches of ``spec``.
+
+def value_problem(value: Column, kind: str, longest: int | None = None) -> Column:
+    """Why text ``value`` doesn't fit type ``kind``, or NULL if it does.
+
+    'too long' for text beyond ``longest`` characters, 'out of range' for numbers too large
+    for their type, 'wrong type' for everything else that the type can't hold as it is: a
+    number with more decimal places, white space around it, an impossible day. NULL fits.
+    """
+    if kind == "string":
+        return F.when(F.length(value) > longest, F.lit("too long")) if longest else F.lit(None).cast("string")
+    written = {
+        "bigint": r"[+-]?\d+",
+        "int": r"[+-]?\d+",
+        "boolean": r"(?i)true|false",
+        "date": r"\d{4}-\d\d-\d\d",
+        "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?",
+    }
+    places = kind.removesuffix(")").split(",")[-1].strip()
+    form = value.rlike(f"^({written.get(kind) or rf'[+-]?[0-9]+([.][0-9]{{0,{places}}}0*)?'})$")
+    too_large = "out of range" if kind.startswith(("bigint", "int", "decimal")) else "wrong type"
+    return F.when(~form, F.lit("wrong type")).when(value.isNotNull() & value.try_cast(kind).isNull(), F.lit(too_large))
+
+
+def conform_table(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` with the columns and types declared by ``spec``, and what didn't fit.
+
+    Declared columns come first, in declared order; one that ``df`` lacks is NULL
+    throughout. Other columns of ``df`` follow as they are. ``problems`` lists each value
+    that doesn't fit, as it was, with the reason (:func:`value_problem`); the typed column is
+    then NULL, or the whole text if it is only too long.
     """
+    given = {c: F.col(c) for c in df.columns}
+    typed = [given[c].try_cast(t).alias(c) if c in given else F.lit(None).cast(t).alias(c) for c, t in spec.types.items()]
     problems = []
-    cols = []
-    for c, t in schema.items():
-        typed = F.col(c).try_cast(t)
-        cols.append(typed.alias(c))
-        problems.append(F.when(F.col(c).isNotNull() & typed.isNull(), F.lit(f"{c}: uncastable")))
-    if spec is not None:
-        for c, rule, broken, _ in _limit_checks(spec, df):
-            problems.append(F.when(F.coalesce(broken, F.lit(False)), F.lit(f"{c}: {rule}")))
-    rest = [F.col(c) for c in df.columns if c not in schema]
-    return df.select(*cols, *rest, F.array_compact(F.array(*problems)).alias("violations"))
+    for c, t in spec.types.items():
+        if c in given:
+            text = _text(given[c])
+            why = value_problem(text, t, spec.max_length.get(c))
+            problems.append(F.when(why.isNotNull(), F.struct(F.lit(c).alias("column_name"), text.alias("value"), why.alias("problem"))))
+    rest = [F.col(c) for c in df.columns if c not in spec.types]
+    return df.select(*typed, *rest, F.array_compact(F.array(*problems)).cast(f"array<{PROBLEM}>").alias("problems"))
 
 
 def flag_bad_rows(tables: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:

@@ -63,9 +63,9 @@ def test_map_values_and_conform_table(spark):
     df = spark.createDataFrame([("a", "12", "123456789"), ("b", "x", "1"), ("z", None, None)], "k string, n string, m string")
     mapped = {r.k: r.code for r in map_values(df, "k", {"a": 1, "b": 2}, "code").collect()}
     assert mapped == {"a": 1, "b": 2, "z": None}
-    spec = cons.TableSpec("t", key="k", max_length={"m": 8})
-    rows = {r.k: (r.n, r.violations) for r in cons.conform_table(df, {"n": "int"}, spec).collect()}
-    assert rows == {"a": (12, ["m: too long"]), "b": (None, ["n: uncastable"]), "z": (None, [])}
+    spec = cons.TableSpec("t", key="k", max_length={"m": 8}, types={"n": "int", "m": "string"})
+    rows = {r.k: (r.n, [tuple(p) for p in r.problems]) for r in cons.conform_table(df, spec).collect()}
+    assert rows == {"a": (12, [("m", "123456789", "too long")]), "b": (None, [("n", "x", "wrong type")]), "z": (None, [])}
 
 
 def test_broken_json_file_is_reported(spark, scratch_dir):
