@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import validation
 from ledgerline.operators import applications as apps
+from ledgerline.operators.onboarding import onboard_members
 from ledgerline.operators.sequence import assign_serial_ids
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import fresh_dir, read_table
 
 KEY = ("source_file", "line_no")
 
@@ -104,6 +105,12 @@ def membership_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def member_onboarding(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted applications as new member rows, or set aside; both are written under ``out_dir``."""
+    annotated = apps.annotate_applications(_applications(spark, root))
+    return onboard_members(spark, annotated, read_table(spark, root, "members"), out_dir or fresh_dir(spark, "onboarding"))
+
+
 # The same rules in SQL over a table named ``applications``.
 _BIRTHDAY_SQL = " ".join(
     f"WHEN regexp_matches(date_of_birth, '{p}') AND try_strptime("
@@ -196,6 +203,19 @@ MEMBERSHIP_IDS_SQL = ANNOTATED_APPLICATIONS_SQL + """
 SELECT source_file, line_no, membership_id FROM annotated
 """
 
+MEMBER_ONBOARDING_SQL = ANNOTATED_APPLICATIONS_SQL + """
+, claims AS (
+  SELECT *, membership_id IS NOT NULL AND mobile_no IS NOT NULL AND email IS NOT NULL AS complete
+  FROM annotated WHERE NOT unsuccessful
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY complete, membership_id ORDER BY landed_at, source_file, line_no) AS claim FROM claims
+)
+SELECT source_file, line_no,
+  CASE WHEN NOT complete THEN 'incomplete' WHEN claim > 1 OR membership_id IN (SELECT id FROM members) THEN 'id taken' ELSE 'new' END AS outcome,
+  membership_id AS id, first_name, last_name, regexp_replace(mobile_no, '\\s', '', 'g') AS mobile, email, birthday_formatted AS birthday
+FROM ranked
+"""
+
 APPLICATION_SERIAL_NUMBERS_SQL = """
 SELECT source_file, line_no,
        CAST(ROW_NUMBER() OVER (ORDER BY landed_at, source_file, line_no) AS BIGINT) AS serial
