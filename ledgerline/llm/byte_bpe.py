@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import pandas as pd
 import regex
@@ -23,8 +24,10 @@ from ledgerline.sources.tables import read_table
 #: How the vocabulary's texts were split before merges were learned.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Distinct words that a task remembers before it starts anew; it bounds memory, not results.
-REMEMBERED_WORDS = 100_000
+#: Distinct words that a task remembers at least before it forgets older ones; it bounds memory, not results.
+REMEMBERED_WORDS = 200_000
+#: Bytes from which a word's pairs are kept in a heap; below, searching a list is faster.
+LONG_WORD = 100
 #: Documents whose ids a task holds at once.
 ROWS_AT_ONCE = 128
 
@@ -36,12 +39,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word: merge the adjacent pair of the lowest rank, leftmost first, until none is left.
-
-    A heap of pairs over a linked list keeps very long words at n log n.
-    """
+    """Ids of one word: merge the adjacent pair of the lowest rank, leftmost first, until none is left."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) >= LONG_WORD:
+        return merge_long_word(word, ranks)
+    none, rank = len(ranks) + 256, ranks.get
+    cuts = list(range(len(word) + 1))
+    pairs = [rank(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
+        del cuts[at + 1], pairs[at]
+        if at < len(pairs):
+            pairs[at] = rank(word[cuts[at] : cuts[at + 2]], none)
+        if at:
+            pairs[at - 1] = rank(word[cuts[at - 1] : cuts[at + 1]], none)
+    return [ranks[word[a:b]] for a, b in pairwise(cuts)]
+
+
+def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """:func:`merge_word` in n log n: a heap of pairs over a linked list."""
     ends = list(range(1, len(word) + 1))
     before = list(range(-1, len(word) - 1))
     heap = [(ranks[word[i : i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
@@ -69,11 +86,17 @@ class WordEncoder(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, str] = {}
 
     def __missing__(self, word: str) -> str:
         if len(self) >= REMEMBERED_WORDS:
+            # Words in use come back from the older ones when they are next met.
+            self.older = dict(self)
             self.clear()
-        self[word] = ids = ",".join(map(str, merge_word(word.encode(), self.ranks)))
+        ids = self.older.get(word)
+        if ids is None:
+            ids = ",".join(map(str, merge_word(word.encode(), self.ranks)))
+        self[word] = ids
         return ids
 
 
@@ -82,7 +105,7 @@ def encoder(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[str],
     words, known = regex.compile(pattern), WordEncoder(ranks)
 
     def encode(text: str) -> tuple[int, str]:
-        ids = ",".join([known[w] for w in words.findall(text)])
+        ids = ",".join(map(known.__getitem__, words.findall(text)))
         return ids.count(",") + 1 if ids else 0, ids
 
     return encode
