@@ -245,6 +245,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Removal counts and the digest of the remaining bytes for the whole documents table."""
+    """Removal counts, the digest of the remaining bytes and the remaining text for the whole documents table.
+
+    Removal may cut a character in two; what is left of it shows as U+FFFD in ``text``.
+    """
     removed = remove_repeats(read_table(spark, root, "documents"))
-    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
