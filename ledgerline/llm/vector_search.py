@@ -153,10 +153,16 @@ def search_blocks(postings: DataFrame, queries: DataFrame, wanted: int) -> DataF
             return pd.DataFrame({"query_key": [], "key": [], "score": []})
         a, b = np.stack(asked["vector"]), np.stack(vectors["vector"])
         near = unit(a) @ unit(b).T
-        top = np.argpartition(-near, min(wanted, near.shape[1]) - 1, axis=1)[:, :wanted]
-        row, col = np.repeat(np.arange(len(a)), top.shape[1]), top.ravel()
+        last = min(wanted, near.shape[1]) - 1
+        least = -np.partition(-near, last, axis=1)[:, last]
+        # All vectors as near as the last one wanted, but for rounding: ties are settled by the final score.
+        row, col = np.nonzero(near >= least[:, None] - 1e-12)
         score = (a[row] * b[col]).sum(axis=1) / (np.sqrt((a * a).sum(axis=1))[row] * np.sqrt((b * b).sum(axis=1))[col])
-        return pd.DataFrame({"query_key": asked["key"].to_numpy()[row], "key": vectors["key"].to_numpy()[col], "score": score})
+        key = vectors["key"].to_numpy()[col]
+        order = np.lexsort((key, -score, row))
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = order[place < wanted]
+        return pd.DataFrame({"query_key": asked["key"].to_numpy()[row[kept]], "key": key[kept], "score": score[kept]})
 
     keys = ["list", "block", "query_block"]
     return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(best, "query_key long, key long, score double")
