@@ -2,15 +2,18 @@
 
 A page becomes a tree of elements. Every text block earns points for its length and
 commas, discounted by the share of its text that is links, and passes them to its
-ancestors. Menus, adverts, forms, comments and the like are left out wherever they
-stand. All other text is kept, however short its section is. A class or id that sounds
-unwanted is not believed on the elements around the best article.
+ancestors, halved at each step. The element with the most points is the best container;
+if it lies in an article, the whole article is. It is kept with those siblings, of its own
+or of its ancestors, that hold real text too. Inside what is kept, only adverts, form
+controls, comments and the like are left out. A class or id that sounds unwanted is not
+believed on the elements around the best article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.sources.tables import read_table
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 #: Elements whose content is not markup.
@@ -36,7 +39,7 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "li"
 #: An element of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "main", "aside", "blockquote"}
-UNWANTED_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video"} | RAW
+UNWANTED_TAGS = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "svg", "canvas", "object", "audio", "video"} | RAW
 UNWANTED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar"}
 UNWANTED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|"
@@ -47,21 +50,29 @@ UNWANTED_NAMES = re.compile(
 #: Names that tell how a page is laid out, not what the element holds.
 LAYOUT_NAMES = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed)$", re.IGNORECASE)
 MAIN_TAGS = {"article", "main"}
+#: Siblings of the best container that count as text of their own, however short.
+TEXT_TAGS = PARAGRAPHS | {"ul", "ol", "dl", "table", "figure"}
+HEADLINES = {"h1", "h2"}
+LISTS = {"ul", "ol", "dl", "table"}
+#: Share of the best container's points from which any sibling is kept.
+SIBLING_SHARE = 0.2
 
 
 class Node:
     """An element: its text blocks and child elements in page order.
 
-    ``named`` marks one whose class or id sounds unwanted; ``held`` counts the text in it
-    whether named or not, ``size`` only what is kept.
+    ``named`` marks one that is unwanted by its class, id or being a form, unless the main
+    text lies in it. ``own`` and ``own_links`` are the points and the length of links of its
+    own blocks. Of all that is in it, ``held`` counts the text, ``links`` that of links,
+    ``points`` the points, and ``score`` those that are passed on to it.
     """
 
-    __slots__ = ("children", "drop", "held", "links", "named", "parent", "score", "size", "tag")
+    __slots__ = ("children", "drop", "held", "label", "links", "named", "own", "own_links", "parent", "points", "score", "tag")
 
-    def __init__(self, tag: str, parent: Node | None, drop: bool, named: bool = False) -> None:
-        self.tag, self.parent, self.drop, self.named = tag, parent, drop, named
+    def __init__(self, tag: str, parent: Node | None, drop: bool, named: bool = False, label: str = "") -> None:
+        self.tag, self.parent, self.drop, self.named, self.label = tag, parent, drop, named, label
         self.children: list[Node | str] = []
-        self.score, self.held, self.size, self.links = 0.0, 0, 0, 0
+        self.own, self.own_links = 0.0, 0
 
 
 def _attributes(attrs: str) -> dict[str, str]:
@@ -69,6 +80,8 @@ def _attributes(attrs: str) -> dict[str, str]:
 
 
 def _named_unwanted(tag: str, attrs: str) -> bool:
+    if tag == "form":
+        return True
     if not attrs.strip() or tag in ("body", "html", "article", "main"):
         return False
     found = _attributes(attrs)
@@ -76,15 +89,10 @@ def _named_unwanted(tag: str, attrs: str) -> bool:
     return any(UNWANTED_NAMES.search(name) and not LAYOUT_NAMES.search(name) for name in names)
 
 
-def _unwanted(tag: str, attrs: str, parent: Node) -> bool:
-    if tag in UNWANTED_TAGS:
+def _unwanted(tag: str, attrs: str, in_article: bool) -> bool:
+    # A page's header is unwanted, not the one that holds an article's own headline.
+    if tag in UNWANTED_TAGS or (tag == "header" and not in_article):
         return True
-    if tag == "header":  # a page's header, not the one that holds an article's own headline
-        up: Node | None = parent
-        while up is not None and up.tag not in MAIN_TAGS:
-            up = up.parent
-        if up is None:
-            return True
     if not attrs.strip() or tag in ("body", "html", "article", "main"):
         return False
     found = _attributes(attrs)
@@ -97,33 +105,42 @@ def _unwanted(tag: str, attrs: str, parent: Node) -> bool:
 
 
 def parse(page: str) -> list[Node]:
-    """All elements of the page in the order of their start tags; the first is the root."""
+    """All elements of the page in the order of their start tags; the first is the root.
+
+    Takes time in proportion to the page, also if tags are cut off or never closed.
+    """
     root = here = Node("root", None, False)
     nodes, text, linked, inline = [root], [], 0, []
+    open_tags: Counter[str] = Counter()
+    never_closed: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked
         block = " ".join("".join(text).split())
         if block and not here.drop:
             here.children.append(block)
-            here.held += len(block)
-            here.size += len(block)
-            here.links += min(linked, len(block))
-            points = (1 + block.count(",") + min(len(block) / 100, 3)) * (1 - min(1.0, linked / len(block)))
-            up, share = here.parent if here.tag in PARAGRAPHS and here.parent and not here.named else here, 1.0
-            depth = 0
-            while up is not None:
-                up.score += points * share
-                depth += 1
-                share = 1 / (2 if depth == 1 else 3 * depth)
-                up = None if up.named else up.parent
+            here.own_links += min(linked, len(block))
+            here.own += (1 + block.count(",") + min(len(block) / 100, 3)) * (1 - min(1.0, linked / len(block)))
         text.clear()
         linked = 0
 
-    at, stop = 0, len(page)
+    def leave(node: Node) -> None:
+        nonlocal here
+        while here is not node.parent:
+            open_tags[here.tag] -= 1
+            here = here.parent
+
+    def skip(tag: str, otherwise: int) -> int:
+        close = None if tag in never_closed else re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+        if close is None:
+            never_closed.add(tag)
+        return close.end() if close else otherwise
+
+    # Behind the last > nothing can be a tag, so no search runs on from there.
+    at, stop, last = 0, len(page), page.rfind(">") + 1
     while at < stop:
-        token = TOKEN.search(page, at)
-        plain = html.unescape(page[at : token.start() if token else stop])
+        token = TOKEN.search(page, at, last) if at < last else None
+        plain = html.unescape(page[at : token.start()] if token else page[at:].partition("<!--")[0])
         text.append(plain)
         if "a" in inline:
             linked += len(plain)
@@ -132,10 +149,9 @@ def parse(page: str) -> list[Node]:
         at = token.end()
         if token["tag"] is None:
             continue
-        tag, ending = token["tag"].lower(), bool(token["end"])
+        tag, ending, in_article = token["tag"].lower(), bool(token["end"]), any(open_tags[t] for t in MAIN_TAGS)
         if tag in RAW and not ending:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-            at = close.end() if close else stop
+            at = skip(tag, stop)
             continue
         if tag in BREAKS:
             text.append(" ")
@@ -144,11 +160,10 @@ def parse(page: str) -> list[Node]:
             continue
         if tag in INLINE:
             if not ending:
-                if not (_unwanted(tag, token["attrs"], here) or _named_unwanted(tag, token["attrs"])):
+                if _unwanted(tag, token["attrs"], in_article) or _named_unwanted(tag, token["attrs"]):
+                    at = skip(tag, at)
+                elif len(inline) < 100:
                     inline.append(tag)
-                    continue
-                close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-                at = close.end() if close else at
             elif tag in inline:
                 del inline[len(inline) - 1 - inline[::-1].index(tag)]
             continue
@@ -156,35 +171,44 @@ def parse(page: str) -> list[Node]:
         inline.clear()
         up = here
         if ending:
-            while up is not None and up.tag != tag:
-                up = up.parent
-            here = up.parent or root if up is not None and up is not root else here
+            if open_tags[tag]:
+                while up.tag != tag:
+                    up = up.parent
+                leave(up)
             continue
         ends = ENDS.get(tag, set()) | {"p"}
-        while up is not root and up.tag not in SCOPES - ends:
-            if up.tag in ends:
-                here = up.parent or root
-            up = up.parent or root
-        here = Node(tag, here, here.drop or _unwanted(tag, token["attrs"], here), _named_unwanted(tag, token["attrs"]))
+        if any(open_tags[t] for t in ends):
+            while up is not root and up.tag not in SCOPES - ends:
+                above = up.parent
+                if up.tag in ends:
+                    leave(up)
+                up = above
+        drop = here.drop or _unwanted(tag, token["attrs"], in_article)
+        here = Node(tag, here, drop, _named_unwanted(tag, token["attrs"]), _attributes(token["attrs"]).get("class", ""))
+        open_tags[tag] += 1
         here.parent.children.append(here)
         nodes.append(here)
     end_block()
     return nodes
 
 
-def _blocks(node: Node) -> Iterator[str]:
-    """Text blocks below a node in page order, without recursion so that deep pages are no problem."""
+def _blocks(node: Node, lists_are_menus: bool) -> Iterator[str]:
+    """Text blocks of a node in page order, without recursion so that deep pages are no problem.
+
+    Lists of links before the first block of text can be taken for menus.
+    """
     stack: list[Node | str] = [node]
     while stack:
         item = stack.pop()
         if isinstance(item, str):
+            lists_are_menus = False
             yield item
-        elif not item.drop and not _is_menu(item):
+        elif not item.drop and not (lists_are_menus and _is_menu(item)):
             stack.extend(reversed(item.children))
 
 
 def _is_menu(node: Node) -> bool:
-    return node.tag in ("ul", "ol", "dl", "table") and node.size > 0 and node.links > 0.6 * node.size
+    return node.tag in LISTS and node.links > 0.6 * node.held
 
 
 def _drop_named(nodes: list[Node]) -> None:
@@ -193,8 +217,6 @@ def _drop_named(nodes: list[Node]) -> None:
     That is the best article, and what holds most of the text in it; without an article,
     what holds most of the page's text.
     """
-    for node in reversed(nodes[1:]):
-        node.parent.held += node.held
     articles = [n for n in nodes if n.tag in MAIN_TAGS and n.held]
     best = max(articles or nodes[:1], key=lambda n: n.score)
     inside, around = {best}, {best}
@@ -211,15 +233,70 @@ def _drop_named(nodes: list[Node]) -> None:
         node.drop = node.drop or node.named or node.parent.drop
 
 
+def _add_up(nodes: list[Node]) -> None:
+    """Pass text and points of every element that is not dropped to its ancestors.
+
+    Points pass whole from a paragraph to the element around it, then by half at each step.
+    """
+    for node in nodes:
+        node.score = node.points = node.own
+        node.links, node.held = node.own_links, sum(len(c) for c in node.children if isinstance(c, str))
+    for node in reversed(nodes[1:]):
+        if not node.drop:
+            up = node.parent
+            up.held += node.held
+            up.links += node.links
+            up.points += node.points
+            if not node.named:
+                up.score += node.score if node.tag in PARAGRAPHS else node.score / 2
+
+
+def _kept_siblings(best: Node) -> dict[Node, list[Node | str]]:
+    """Children to keep of each ancestor of the best container."""
+    kept, whole, here = {}, best.points, best
+    while here.parent is not None:
+        siblings = []
+        for other in here.parent.children:
+            if other is here:
+                keep = True
+            elif isinstance(other, str):
+                keep = here is best and best.tag not in MAIN_TAGS
+            elif other.drop or _is_menu(other):
+                keep = False
+            elif here is best and best.tag not in MAIN_TAGS:
+                keep = other.tag in TEXT_TAGS or (other.tag, other.label) == (best.tag, best.label) or other.points >= SIBLING_SHARE * whole
+            else:
+                keep = (other.tag in HEADLINES and here is best) or other.points >= SIBLING_SHARE * whole
+            if keep:
+                siblings.append(other)
+        kept[here.parent] = siblings
+        here = here.parent
+    return kept
+
+
 def main_text(page: str) -> str:
     """The page's main text: blocks in page order, one per line; empty if there is none."""
     nodes = parse(page)
+    _add_up(nodes)
     _drop_named(nodes)
-    for node in reversed(nodes[1:]):
-        if not node.drop:
-            node.parent.size += node.size
-            node.parent.links += node.links
-    return "\n".join(_blocks(nodes[0]))
+    _add_up(nodes)
+    best = max((n for n in nodes if not n.drop and n.tag not in PARAGRAPHS and n.tag not in LISTS), key=lambda n: n.score)
+    around: Node | None = best
+    while around is not None and around.tag not in MAIN_TAGS:
+        around = around.parent
+    best = around or best
+    kept = _kept_siblings(best)
+    out: list[str] = []
+    stack: list[Node | str] = [nodes[0]]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, str):
+            out.append(item)
+        elif item in kept:
+            stack.extend(reversed(kept[item]))
+        else:
+            out.extend(_blocks(item, item.tag not in MAIN_TAGS and not out))
+    return "\n".join(out)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
