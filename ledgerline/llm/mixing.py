@@ -8,6 +8,8 @@ are then shuffled globally. Everything is plain DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,25 +24,41 @@ def uniform(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") / float(1 << 53)
 
 
-def poisson_cdf(rate: Column) -> Column:
-    """Array of the Poisson distribution function at 0, 1, 2, ... up to its far tail.
+def least_copies(rate: Column) -> Column:
+    """A number of copies that next to no document of a source with this rate stays below."""
+    return F.greatest(F.lit(0), F.floor(rate - 12 * F.sqrt(rate) - 20)).cast("long")
+
 
-    Terms are kept as logarithms, so large rates do not underflow.
+def poisson_terms(rate: Column) -> Column:
+    """Array of the Poisson probabilities of :func:`least_copies`, the next number, ... up to the far tail.
+
+    It grows with the root of the rate, so a tiny source in a large corpus is no problem.
     """
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    first = F.exp(-rate)
-    start = F.struct((-rate).alias("log_p"), first.alias("total"), F.array(first).alias("cdf"))
+    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("long")
+
+    def term(k: Column) -> Column:
+        few = k * F.log(rate) - rate - F.log(F.factorial(F.least(k, F.lit(20)).cast("int")))
+        # Stirling's series for the factorial, with large numbers cancelled before they are rounded.
+        many = k * F.log(rate / k) + (k - rate) - F.log(2 * math.pi * k) / 2 - 1 / (12 * k) + 1 / (360 * k * k * k)
+        nothing = F.when(k == 0, 1.0).otherwise(0.0)
+        return F.when(rate > 0, F.exp(F.when(k <= 20, few).otherwise(many))).otherwise(nothing)
+
+    return F.transform(F.sequence(least_copies(rate), last), lambda k: term(k.cast("double")))
+
+
+def poisson_inverse(u: Column, least: Column, terms: Column) -> Column:
+    """The number of copies at which the Poisson distribution passes ``u``."""
+    start = F.struct(F.lit(0.0).alias("total"), least.alias("n"))
 
-    def add(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.coalesce(F.log(rate / k), F.lit(float("-inf")))
-        total = state["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"), F.concat(state["cdf"], F.array(total)).alias("cdf"))
+    def add(state: Column, p: Column) -> Column:
+        total = state["total"] + p
+        return F.struct(total.alias("total"), (state["n"] + (total <= u).cast("long")).alias("n"))
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda state: state["cdf"])
+    return F.aggregate(terms, start, add, lambda state: state["n"])
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None, volume: float, source_col: str, text_col: str) -> DataFrame:
-    """One row per source: source, chars, rate (mean copies of each document) and cdf.
+    """One row per source: source, chars, rate (mean copies of each document) and the rate's Poisson terms.
 
     The table is stored, so the later join broadcasts it only if it is small.
     """
@@ -57,7 +75,8 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None, volume: floa
     totals = weighted.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight")).first()
     wanted = volume * (totals.all_chars or 0) / (totals.all_weight or 1.0)
     rate = F.when(F.col("weight") > 0, F.col("weight") * wanted / F.col("chars")).otherwise(0.0)
-    return stored(weighted.select("source", "chars", rate.alias("rate")).withColumn("cdf", poisson_cdf(F.col("rate"))), "source-rates")
+    rates = weighted.select("source", "chars", rate.alias("rate"))
+    return stored(rates.withColumns({"least": least_copies(F.col("rate")), "terms": poisson_terms(F.col("rate"))}), "source-rates")
 
 
 def mix_sources(
@@ -81,13 +100,13 @@ def mix_sources(
     name. Sources whose texts are all empty have no characters to weigh and are left out.
     """
     rates = source_rates(docs, weights, volume, source_col, text_col)
-    rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("from"), F.col(id_col).alias("id"))
-    copies = F.size(F.filter("cdf", lambda p: p <= uniform(F.lit(seed), F.col("id"))))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("from"), F.col(id_col).alias("id"), uniform(F.lit(seed), F.col(id_col)).alias("u"))
+    copies = poisson_inverse(F.col("u"), F.col("least"), F.col("terms"))
     drawn = (
         rows.join(rates, rows["from"].eqNullSafe(rates["source"]))
         .select("doc", "id", copies.alias("n"))
         .where("n > 0")
-        .select("doc", "id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+        .select("doc", "id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
         .withColumn("place", F.xxhash64(F.lit(seed + 1), "id", "copy"))
     )
     mixed = drawn.repartition("place").sortWithinPartitions("place", "id", "copy")
