@@ -66,10 +66,11 @@ def payload_digests(records: DataFrame) -> DataFrame:
     )
 
 
-def segments(record_no: int, page_id: int, url: str | None, payload: str, size: int, digest: str, refers_to: int | None, date: str) -> Iterator[str]:
+def segments(record_no: int, page_id: int, url: str | None, payload: str, size: int, digest: str, refers_to: str | None, date: str) -> Iterator[str]:
     """The WARC records (without their closing line ends) of one page.
 
-    A revisit carries the HTTP headers alone, with the full payload's length.
+    A revisit carries the HTTP headers alone, with the full payload's length. It names the
+    record it refers to, given as page and record number.
     """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}{END}"
     name = lambda number: f"WARC-Record-ID: <urn:page:{page_id}:{record_no}:{number}>\r\n"
@@ -78,7 +79,7 @@ def segments(record_no: int, page_id: int, url: str | None, payload: str, size:
     if refers_to is not None:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         yield (
-            f"{MARK}{name(1)}WARC-Type: revisit\r\n{common}WARC-Profile: {profile}\r\nWARC-Refers-To: <urn:page:{refers_to}>\r\n"
+            f"{MARK}{name(1)}WARC-Type: revisit\r\n{common}WARC-Profile: {profile}\r\nWARC-Refers-To: <urn:page:{refers_to}:1>\r\n"
             f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(http)}{END}{http}"
         )
         return
@@ -124,7 +125,7 @@ def write_archives(
     revisits = stored(
         digests.join(firsts, ["payload_digest", "payload_bytes"])
         .where(F.col("first.record_no") != F.col("record_no"))
-        .select("record_no", F.col("first.page_id").alias("refers_to")),
+        .select("record_no", F.concat_ws(":", "first.page_id", "first.record_no").alias("refers_to")),
         "revisits",
     )
 
@@ -137,15 +138,14 @@ def write_archives(
                     data = chunk.encode()
                     size += len(data)
                     running.update(data)
-                to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                records += segments(row.record_no, row.page_id, row.url, row.payload, size, running.hexdigest(), to, stamp)
+                records += segments(row.record_no, row.page_id, row.url, row.payload, size, running.hexdigest(), row.refers_to, stamp)
                 chars += len(row.payload)
                 if chars > CHARS_AT_ONCE:
                     yield pd.DataFrame({"value": records})
                     records, chars = [], 0
             yield pd.DataFrame({"value": records}, dtype=object)
 
-    flagged = records.join(revisits, "record_no", "left").select("record_no", "page_id", "url", "payload", F.col("refers_to").cast("string").alias("refers_to"))
+    flagged = records.join(revisits, "record_no", "left").select("record_no", "page_id", "url", "payload", "refers_to")
     flagged.mapInPandas(write, "value string").write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
@@ -191,7 +191,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         "payload_bytes": 0 if to is None else int(http.rpartition(b" ")[2]),
                         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
                         "record_type": fields["WARC-Type"],
-                        "refers_to": None if to is None else int(to[len("<urn:page:") : -1]),
+                        "refers_to": None if to is None else int(to.split(":")[2]),
                         "running": hashlib.sha256(),
                     }
                 if record["refers_to"] is None:

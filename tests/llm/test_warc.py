@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import re
 
 from ledgerline.llm.warc import MARK, chunks, read_archives, write_archives
 
@@ -37,6 +38,9 @@ def test_round_trip_with_revisits(spark, scratch_dir):
     raw = b"".join(gzip.open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".gz"))
     assert raw.startswith(MARK.encode())
     assert b"WARC-Type: continuation" in raw
+    names = set(re.findall(rb"WARC-Record-ID: (<[^>]*>)", raw))
+    referred = re.findall(rb"WARC-Refers-To: (<[^>]*>)", raw)
+    assert len(referred) == 3 and set(referred) <= names
 
 
 def test_empty_table(spark, scratch_dir):
