@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.shop_schema import SHOP_SPECS, TableSpec
+from ledgerline.sources.tables import written
 
 
 def _text(c: Column) -> Column:
@@ -106,18 +107,20 @@ def reference_cells(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFr
 def foreign_key_violations(tables: Mapping[str, DataFrame], specs=SHOP_SPECS) -> DataFrame:
     """One row per (table_name, row_id, column_name, missing_value) with its count of child rows.
 
-    All references are checked together. Their distinct values (copies and hot values
-    collapse before the shuffle) are compared with the keys of all parents; the few
-    missing ones are then matched back to the child rows. A table is so read at most three
-    times, whatever the number of references. Adaptive execution broadcasts a side that
-    turns out small and splits skewed partitions otherwise.
+    All references are checked together. Referenced values and the keys of all parents are
+    grouped (copies and hot values collapse before the shuffle); values without a key are
+    missing. These few are written, so that their size is known when they are matched back
+    to the child rows: mostly without a shuffle. A table is so read at most three times,
+    whatever the number of references.
     """
     spark = next(iter(tables.values())).sparkSession
     parents = sorted({p for s in specs if s.name in tables for _, p in s.references if p in tables})
     keys = [_parent_keys(tables[p]).select(F.lit(p).alias("parent"), _text(F.col("_parent")).alias("value")) for p in parents]
     cells = reference_cells(tables, specs)
-    missing = cells.select("parent", "value").distinct().join(_union(keys, spark, "parent string, value string"), ["parent", "value"], "left_anti")
-    rows = cells.join(missing, ["parent", "value"], "left_semi")
+    known = _union(keys, spark, "parent string, value string").withColumn("exists", F.lit(True))
+    values = cells.select("parent", "value", F.lit(False).alias("exists")).unionByName(known)
+    missing = values.groupBy("parent", "value").agg(F.max("exists").alias("exists")).where("not exists").drop("exists")
+    rows = cells.join(written(missing, "missing-parents"), ["parent", "value"])
     return rows.groupBy("table_name", "row_id", "column_name", F.col("value").alias("missing_value")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )

@@ -4,14 +4,13 @@ For every explained row, ``samples`` perturbed copies are generated in Spark
 (``explode(sequence(...))``): each feature draws a training quartile bin with
 the bin's training share, then a value inside that bin (bin mean plus a normal
 deviate of the bin's deviation, clipped to the bin's range). The first copy is
-the row itself. The model scores every copy with column expressions; each copy
+the row itself. The class to explain is the model's first for the row, found before
+the row is copied. The model scores every copy with column expressions; each copy
 is encoded as "same bin as the row" per feature and weighted by an exponential
-kernel on its distance from the row (bin-number differences scaled by each
-feature's spread of bins in training). The weighted ridge regression of the top
-class probability on that encoding is solved per row from a handful of sums:
+kernel on the number of features in another bin. The weighted ridge regression of
+the class's probability on that encoding is solved per row from a handful of sums:
 Spark reduces the copies to those sums in one grouped aggregation, and a
-``mapInPandas`` step solves one (features + 1)-sized system per row, a batch of
-rows at a time.
+``mapInPandas`` step solves the small systems of a batch of rows at once.
 
 Random numbers are hashes of (seed, row, copy, feature), so results do not
 depend on partitioning or retries.
@@ -20,7 +19,7 @@ depend on partitioning or retries.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -41,6 +40,48 @@ def _bin_of(x: Column, quartiles: tuple[float, float, float]) -> Column:
     return (x > q1).cast("int") + (x > q2).cast("int") + (x > q3).cast("int")
 
 
+def _drawn(f: str, j: int, bins: Sequence[dict], seed: int) -> Column:
+    """A value for feature ``f``, number ``j``: a training bin by its share, then a value inside it."""
+    u_bin, u1, u2 = (_uniform(F.lit(seed), F.col("row_id"), F.col("s"), F.lit(j), F.lit(i)) for i in range(3))
+    normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+    stats = sorted(bins, key=lambda b: b["bin"])
+    choice, cum = None, 0.0
+    for i, b in enumerate(stats):
+        cum += b["share"]
+        value = F.least(F.greatest(F.lit(b["mean"]) + F.lit(b["stddev"] or 0.0) * normal, F.lit(b["min"])), F.lit(b["max"]))
+        cond = u_bin <= F.lit(cum) if i < len(stats) - 1 else F.lit(True)
+        choice = F.when(cond, value) if choice is None else choice.when(cond, value)
+    return F.when(F.col("s") == 0, F.col(f"o_{f}")).otherwise(choice)
+
+
+def perturbed_copies(
+    rows: DataFrame,
+    features: Sequence[str],
+    quartiles: dict[str, tuple[float, float, float]],
+    bins: dict[str, list[dict]],
+    score: Callable[[], dict[int, Column]],
+    samples: int = 5000,
+    seed: int = 42,
+) -> DataFrame:
+    """``samples`` copies of every row: row_id, class, own_bins, ``same`` (1.0 per feature in the
+    row's bin, else 0.0), ``weight`` of the copy and ``probability`` of the class."""
+    scores = score()
+    labels = sorted(scores)
+    best = F.greatest(*scores.values()) if len(scores) > 1 else next(iter(scores.values()))
+    top = F.coalesce(*[F.when(scores[lab] == best, F.lit(lab)) for lab in labels])
+    own_bins = F.array(*[_bin_of(F.col(f), quartiles[f]) for f in features])
+    known = rows.select("row_id", top.alias("class"), own_bins.alias("own_bins"), *[F.col(f).alias(f"o_{f}") for f in features])
+    copies = known.withColumn("s", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    copies = copies.withColumns({f: _drawn(f, j, bins[f], seed) for j, f in enumerate(features)})
+    total = sum((F.exp(s - best) for s in scores.values()), F.lit(0.0))
+    chosen = F.coalesce(*[F.when(F.col("class") == lab, scores[lab]) for lab in labels])
+    same = [(_bin_of(F.col(f), quartiles[f]) == F.col("own_bins")[j]).cast("double") for j, f in enumerate(features)]
+    copies = copies.select("row_id", "class", "own_bins", F.array(*same).alias("same"), (F.exp(chosen - best) / total).alias("probability"))
+    width = 0.75 * math.sqrt(len(features))
+    others = F.lit(float(len(features))) - sum((F.col("same")[j] for j in range(len(features))), F.lit(0.0))
+    return copies.withColumn("weight", F.sqrt(F.exp(-others / F.lit(width**2))))
+
+
 def explain_rows(
     rows: DataFrame,
     features: Sequence[str],
@@ -58,90 +99,34 @@ def explain_rows(
     returns the model's per-label score expressions over the feature columns.
     ``class`` is the label the model ranks first for the row itself.
     """
-    d = len(features)
-    width = 0.75 * math.sqrt(d)
-    orig = rows.select("row_id", *[F.col(f).alias(f"o_{f}") for f in features])
-    copies = orig.withColumn("s", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    sampled = copies
-    for j, f in enumerate(features):
-        u_bin = _uniform(F.lit(seed), F.col("row_id"), F.col("s"), F.lit(j), F.lit(0))
-        u1 = _uniform(F.lit(seed), F.col("row_id"), F.col("s"), F.lit(j), F.lit(1))
-        u2 = _uniform(F.lit(seed), F.col("row_id"), F.col("s"), F.lit(j), F.lit(2))
-        normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-        choice = None
-        cum = 0.0
-        stats = sorted(bins[f], key=lambda b: b["bin"])
-        for i, b in enumerate(stats):
-            cum += b["share"]
-            lo, hi = b["min"], b["max"]
-            value = F.least(F.greatest(F.lit(b["mean"]) + F.lit(b["stddev"] or 0.0) * normal, F.lit(lo)), F.lit(hi))
-            cond = u_bin <= F.lit(cum) if i < len(stats) - 1 else F.lit(True)
-            choice = F.when(cond, value) if choice is None else choice.when(cond, value)
-        drawn = F.when(F.col("s") == 0, F.col(f"o_{f}")).otherwise(choice)
-        sampled = sampled.withColumn(f, drawn)
-    scores = score()
-    labels = sorted(scores)
-    top_s = F.greatest(*scores.values()) if len(scores) > 1 else next(iter(scores.values()))
-    denom = sum((F.exp(s - top_s) for s in scores.values()), F.lit(0.0))
-    probs = {lab: F.exp(scores[lab] - top_s) / denom for lab in labels}
-    scored = sampled.select(
-        "row_id", "s",
-        *[(_bin_of(F.col(f), quartiles[f]) == _bin_of(F.col(f"o_{f}"), quartiles[f])).cast("double").alias(f"z{j}")
-          for j, f in enumerate(features)],
-        *[_bin_of(F.col(f"o_{f}"), quartiles[f]).alias(f"b{j}") for j, f in enumerate(features)],
-        *[_bin_of(F.col(f), quartiles[f]).alias(f"c{j}") for j, f in enumerate(features)],
-        F.array(*[probs[lab] for lab in labels]).alias("p"),
-    )
-    # Distance between a copy and the row: differences of their bin numbers, each
-    # scaled by the deviation of that feature's bin numbers over training rows.
-    bin_sd = []
-    for f in features:
-        stats = bins[f]
-        mean = sum(b["bin"] * b["share"] for b in stats)
-        sd = math.sqrt(sum(b["share"] * (b["bin"] - mean) ** 2 for b in stats))
-        bin_sd.append(sd if sd > 0 else 1.0)
-    dist2 = sum(
-        (((F.col(f"c{j}") - F.col(f"b{j}")) / F.lit(bin_sd[j])) ** 2 for j in range(d)), F.lit(0.0)
-    )
-    kernel = F.sqrt(F.exp(-dist2 / F.lit(width**2)))
-    # The row itself (copy 0) decides which class is explained.
-    top_index = (F.array_position(F.col("p"), F.array_max(F.col("p"))) - 1).cast("int")
-    explained = scored.withColumn("k", kernel)
-    cls = explained.where(F.col("s") == 0).select("row_id", top_index.alias("ci"),
-                                                    *[F.col(f"b{j}") for j in range(d)])
-    joined = explained.drop(*[f"b{j}" for j in range(d)], *[f"c{j}" for j in range(d)]).join(cls, "row_id")
-    y = F.element_at(F.col("p"), F.col("ci") + 1)
-    aggs = [F.sum("k").alias("sw"), F.sum(F.col("k") * y).alias("sy")]
-    for i in range(d):
-        aggs.append(F.sum(F.col("k") * F.col(f"z{i}")).alias(f"sz{i}"))
-        aggs.append(F.sum(F.col("k") * F.col(f"z{i}") * y).alias(f"szy{i}"))
-        for j in range(i, d):
-            aggs.append(F.sum(F.col("k") * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"szz{i}_{j}"))
-    sums = joined.groupBy("row_id", "ci", *[f"b{j}" for j in range(d)]).agg(*aggs)
-    label_array = list(labels)
-    names = list(features)
-
-    def solve_batches(batches):
-        for pdf in batches:
-            yield solve(pdf)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, r in pdf.iterrows():
-            sw = r["sw"]
-            mz = np.array([r[f"sz{i}"] for i in range(d)]) / sw
-            my = r["sy"] / sw
-            a = np.zeros((d, d))
-            for i in range(d):
-                for j in range(i, d):
-                    a[i, j] = a[j, i] = r[f"szz{i}_{j}"] - sw * mz[i] * mz[j]
-            b = np.array([r[f"szy{i}"] for i in range(d)]) - sw * mz * my
-            coef = np.linalg.solve(a + ridge_alpha * np.eye(d), b)
-            intercept = my - coef @ mz
-            for i in range(d):
-                out.append((int(r["row_id"]), int(label_array[int(r["ci"])]), names[i], int(r[f"b{i}"]),
-                            float(coef[i]), float(intercept)))
-        return pd.DataFrame(out, columns=["row_id", "class", "feature", "bin", "weight", "intercept"])
-
-    schema = "row_id long, class int, feature string, bin int, weight double, intercept double"
-    return sums.mapInPandas(solve_batches, schema)
+    d, names = len(features), list(features)
+    copies = perturbed_copies(rows, features, quartiles, bins, score, samples, seed)
+    # With 1 in front for the intercept and the probability behind, all sums are products of two of these.
+    terms = [F.lit(1.0), *[F.col("same")[j] for j in range(d)], F.col("probability")]
+    pairs = [(i, j) for i in range(d + 2) for j in range(i, d + 2)]
+    products = [F.sum(F.col("weight") * terms[i] * terms[j]) for i, j in pairs]
+    sums = copies.groupBy("row_id", "class", "own_bins").agg(F.array(*products).alias("sums"))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            moments = np.zeros((len(batch), d + 2, d + 2))
+            for (i, j), sums in zip(pairs, np.stack(batch["sums"]).T, strict=True):
+                moments[:, i, j] = moments[:, j, i] = sums
+            total, means = moments[:, :1, :1], moments[:, 0, 1:] / moments[:, 0, :1]
+            centred = moments[:, 1:, 1:] - total * means[:, :, None] * means[:, None, :]
+            weights = np.linalg.solve(centred[:, :d, :d] + ridge_alpha * np.eye(d), centred[:, :d, d:])[:, :, 0]
+            intercepts = means[:, d] - (weights * means[:, :d]).sum(axis=1)
+            yield pd.DataFrame(
+                {
+                    "row_id": np.repeat(batch["row_id"].to_numpy(), d),
+                    "class": np.repeat(batch["class"].to_numpy(), d),
+                    "feature": names * len(batch),
+                    "bin": np.concatenate(batch["own_bins"].to_numpy()),
+                    "weight": weights.ravel(),
+                    "intercept": np.repeat(intercepts, d),
+                }
+            )
+
+    return sums.mapInPandas(solve, "row_id long, class int, feature string, bin int, weight double, intercept double")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import features as fx
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, written
 
 
 def cars(spark: SparkSession, root: str) -> DataFrame:
@@ -33,13 +33,14 @@ def hash_train_test_split(spark: SparkSession, root: str, seed: int = 42, test_f
 def car_model_features(spark: SparkSession, root: str) -> DataFrame:
     """Label, coded features, class value, split flag and completeness per car."""
     df = cars(spark, root)
-    return fx.car_model_features(df, fx.category_code_book(df))
+    return fx.car_model_features(df, written(fx.category_code_book(df), "code-book"))
 
 
 def column_skewness(spark: SparkSession, root: str) -> DataFrame:
     """Adjusted sample skewness of every coded column."""
     df = cars(spark, root)
-    coded = fx.class_recode(fx.encode_with_code_book(df, fx.category_code_book(df), fx.CATEGORY_COLUMNS))
+    code_book = written(fx.category_code_book(df), "code-book")
+    coded = fx.class_recode(fx.encode_with_code_book(df, code_book, fx.CATEGORY_COLUMNS))
     renamed = coded.select(
         *[F.col(f"{c}_code").alias(c) for c in fx.CATEGORY_COLUMNS], "class_code", "class_value"
     )
@@ -89,7 +90,7 @@ def skew_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quartile_bins(spark: SparkSession, root: str) -> DataFrame:
     """Per-bin statistics of each feature at its training quartiles."""
-    feats = car_model_features(spark, root).where(~F.col("is_test"))
+    feats = written(car_model_features(spark, root).where(~F.col("is_test")), "training-cars")
     _, bins = fx.quartile_bin_stats(feats)
     return bins.select(
         "feature", F.col("bin").cast("int").alias("bin"), "rows", "share", "mean", "stddev", "min", "max"

@@ -112,3 +112,9 @@ def test_quartiles_and_codes_on_the_range_partitioned_path(spark, monkeypatch):
     assert (row.q1, row.q2, row.q3) == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
     codes = {r.value: r.code for r in fx.category_code_book(df, ["k"]).collect()}
     assert codes == {str(i): i + 1 for i in range(7)}
+
+
+@pytest.mark.parametrize("query", [r.car_model_features, r.column_skewness])
+def test_cars_are_read_once_after_the_code_book(spark, query):
+    plan = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [eval_id") == 1

@@ -62,3 +62,9 @@ def test_planted_violations(spark):
     assert ("products", "11", "category_id", "missing parent", "6", 1) in rows
     assert ("products", "10", "sku", "too long", "SKU123456789", 1) in rows
     assert ("discounts", "1", "discount_percent", "out of range", "12.50", 1) in rows
+
+
+@pytest.mark.parametrize("query,reads", [(r.foreign_key_violations, 3), (r.primary_key_violations, 2)])
+def test_tables_are_read_a_few_times_at_most(spark, query, reads):
+    plan = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(cons.SHOP_SPECS) <= plan.count("Relation [") <= reads * len(cons.SHOP_SPECS)
