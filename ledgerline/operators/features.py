@@ -193,31 +193,42 @@ def yeo_johnson(x: Column, lam) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def _fit_power(df: DataFrame, x: Column, kind: str, lo: float = -5.0, hi: float = 5.0, tol: float = 1e-5) -> float:
-    """Maximum-likelihood lambda on [lo, hi] by successive grid refinement.
+def _moments(y: Column, usual: Column) -> tuple[Column, Column]:
+    """Aggregates over ``(_x, _n)`` rows: mean and population variance of ``y``, each row counted ``_n`` times.
 
-    Each pass pairs every value with the 41 lambdas of the grid (an ``explode``
-    that feeds a partial aggregation, so nothing is materialised), takes one
-    ``var_pop`` per lambda, and narrows the interval around the best lambda until
-    the grid step is below ``tol``.
+    ``y`` is measured from ``usual``, the transform of a value of the data: sums of squares then
+    stay near the variance, and equal values give exactly zero.
+    """
+    n, off = F.sum("_n"), y - usual
+    mean = F.sum(F.col("_n") * off) / n
+    return F.first(usual) + mean, F.greatest(F.sum(F.col("_n") * off * off) / n - mean * mean, F.lit(0.0))
+
+
+def _fit_power(df: DataFrame, x: Column, kind: str, lo: float = -5.0, hi: float = 5.0, tol: float = 1e-5):
+    """``(lambda, mean, deviation)``: maximum-likelihood lambda on [lo, hi], and the moments at it.
+
+    The table is read once, into a count per distinct value. Each pass pairs those values with
+    the 41 lambdas of the grid and narrows the interval around the best one until the grid
+    step is below ``tol``. Without values, lambda is NaN and the moments are None.
     """
     transform = box_cox if kind == "box_cox" else yeo_johnson
-    values = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
-    base = values.agg(F.count("_x").alias("n"), F.sum(_const_of(kind, F.col("_x"))).alias("c")).first()
-    n, c = base["n"], base["c"]
+    counts = df.select(x.alias("_x")).where(F.col("_x").isNotNull()).groupBy("_x").agg(F.count("*").alias("_n")).persist()
+    base = counts.agg(
+        F.sum("_n").alias("n"),
+        F.sum(F.col("_n") * _const_of(kind, F.col("_x"))).alias("c"),
+        F.max(F.struct("_n", "_x"))["_x"].alias("usual"),
+    ).first()
+    n, c, usual = base["n"], base["c"], F.lit(base["usual"])
     if not n:
-        return float("nan")
+        counts.unpersist()
+        return float("nan"), None, None
     points = 41
+    lam = F.col("_lam")
     while True:
         step = (hi - lo) / (points - 1)
-        grid = [lo + i * step for i in range(points)]
-        lam = F.col("_lam")
-        rows = (
-            values.select("_x", F.explode(F.array(*[F.lit(g) for g in grid])).alias("_lam"))
-            .groupBy("_lam")
-            .agg(F.var_pop(transform(F.col("_x"), lam)).alias("v"))
-            .collect()
-        )
+        grid = F.array(*[F.lit(lo + i * step) for i in range(points)])
+        _, variance = _moments(transform(F.col("_x"), lam), transform(usual, lam))
+        rows = counts.select("*", F.explode(grid).alias("_lam")).groupBy("_lam").agg(variance.alias("v")).collect()
         scores = []
         for r in rows:
             v = r["v"]
@@ -225,8 +236,11 @@ def _fit_power(df: DataFrame, x: Column, kind: str, lo: float = -5.0, hi: float
             scores.append((score, -abs(r["_lam"]), r["_lam"]))
         best = max(scores)[2]
         if step < tol:
-            return best
+            break
         lo, hi = max(lo, best - step), min(hi, best + step)
+    mean, variance = counts.agg(*_moments(transform(F.col("_x"), best), transform(usual, best))).first()
+    counts.unpersist()
+    return best, mean, math.sqrt(variance)
 
 
 def _const_of(kind: str, x: Column) -> Column:
@@ -241,11 +255,9 @@ def fit_power_transform(df: DataFrame, col: str, kind: str, shift: float = 0.0)
     deviation; NULL where ``col`` is NULL.
     """
     x = F.col(col).cast("double") - F.lit(shift)
-    lam = _fit_power(df, x, kind)
-    transform = box_cox if kind == "box_cox" else yeo_johnson
-    y = transform(x, lam)
-    stats = df.agg(F.avg(y).alias("m"), F.stddev_pop(y).alias("s")).first()
-    value = (y - F.lit(stats["m"])) / F.lit(stats["s"]) if stats["s"] else F.lit(None).cast("double")
+    lam, mean, deviation = _fit_power(df, x, kind)
+    y = (box_cox if kind == "box_cox" else yeo_johnson)(x, lam)
+    value = (y - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(None).cast("double")
     return df.withColumn("lambda", F.lit(lam)).withColumn("value", F.when(x.isNotNull(), value))
 
 

@@ -70,15 +70,9 @@ def skew_report(spark: SparkSession, root: str) -> DataFrame:
     """Skewness of the class codes before and after each transform, ranked by absolute value."""
     coded = fx.class_recode(cars(spark, root)).select("eval_id", "class_code")
     t = fx.power_transforms(F.col("class_code"))
-    bc = fx.fit_power_transform(coded, "class_code", "box_cox").select("eval_id", F.col("value").alias("box_cox"))
-    yj = fx.fit_power_transform(coded, "class_code", "yeo_johnson").select(
-        "eval_id", F.col("value").alias("yeo_johnson")
-    )
-    wide = (
-        coded.select("eval_id", F.col("class_code").alias("none"), *[t[k].alias(k) for k in ("log1p", "square", "cube")])
-        .join(bc, "eval_id")
-        .join(yj, "eval_id")
-    )
+    wide = coded.select("class_code", F.col("class_code").alias("none"), *[t[k].alias(k) for k in ("log1p", "square", "cube")])
+    for kind in ("box_cox", "yeo_johnson"):
+        wide = fx.fit_power_transform(wide, "class_code", kind).withColumnRenamed("value", kind).drop("lambda")
     names = ["none", "log1p", "square", "cube", "box_cox", "yeo_johnson"]
     skew = fx.column_skewness(wide, names).withColumnRenamed("column_name", "transform")
     ranked = skew.withColumn(

@@ -118,3 +118,38 @@ def test_quartiles_and_codes_on_the_range_partitioned_path(spark, monkeypatch):
 def test_cars_are_read_once_after_the_code_book(spark, query):
     plan = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [eval_id") == 1
+
+
+def test_skew_report_matches_published_figures(spark, scratch_dir):
+    counts = {"good": 69, "unacc": 1210, "acc": 384, "vgood": 65, "other": 3}
+    names = [name for name, n in counts.items() for _ in range(n)]
+    cars = spark.createDataFrame(
+        [(i, "low", "low", "2", "2", "big", "low", name) for i, name in enumerate(names)],
+        "eval_id long, buying string, maint string, doors string, persons string, lug_boot string, safety string, class string",
+    )
+    cars.write.parquet(f"{scratch_dir}/car_evaluations.parquet")
+    got = {row.transform: row for row in r.skew_report(spark, scratch_dir).collect()}
+    want = {"none": 0.9754, "log1p": 0.2391, "square": 1.7311, "cube": 2.3577, "box_cox": 0.0274, "yeo_johnson": -0.0269}
+    assert {k: row.skewness for k, row in got.items()} == pytest.approx(want, abs=1e-4)
+    assert sorted(got, key=lambda k: got[k].rank) == sorted(want, key=lambda k: abs(want[k]))
+
+
+@pytest.mark.parametrize("kind", ["box_cox", "yeo_johnson"])
+def test_power_transform_of_continuous_constant_and_missing_values(spark, kind):
+    import numpy as np
+
+    x = np.random.default_rng(4).lognormal(2, 0.5, 300)
+    df = spark.createDataFrame([(float(v),) for v in x] + [(None,)], "x double")
+    rows = fx.fit_power_transform(df, "x", kind).collect()
+    base, lam = (x if kind == "box_cox" else x + 1), rows[0]["lambda"]
+
+    def likelihood(power):
+        return (power - 1) * np.log(base).sum() - len(x) / 2 * np.log(((base**power - 1) / power).var())
+
+    assert likelihood(lam) >= max(likelihood(lam - 1e-3), likelihood(lam + 1e-3))
+    y = (base**lam - 1) / lam
+    got = {row.x: row.value for row in rows}
+    assert got.pop(None) is None
+    assert [got[float(v)] for v in x] == pytest.approx(list((y - y.mean()) / y.std()), abs=1e-9)
+    for same in ([(3.3,)] * 7, [(None,)]):
+        assert {row.value for row in fx.fit_power_transform(spark.createDataFrame(same, "x double"), "x", kind).collect()} == {None}
