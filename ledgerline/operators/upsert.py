@@ -1,27 +1,24 @@
 """Idempotent merge of member changes into a current member table keyed by id.
 
-The member table is Parquet partitioned by a hash bucket of the id. A merge
-touches only the buckets its incoming rows fall in: it reads those buckets of
-the current table (partition pruning reads nothing else), keeps per id the row
-with the latest version time, and replaces exactly those bucket partitions. The
-reduction is a ``max_by`` over an ordering of whole rows: commutative,
-associative and idempotent, so batches may arrive in any order and a batch
-applied twice changes nothing. ``max_by`` aggregates map-side, so an id with
-very many rows does not gather them in one task.
-
-The merged buckets are first written to a staging folder and then copied over
-the table's partitions, because Spark does not overwrite a path that the same
-job reads; a failure in between leaves every bucket either old or fully merged,
-and re-running the merge completes it.
+The member table is Parquet in versions, each split by a hash bucket of the id. A merge
+touches only the buckets its incoming rows fall in: it reads their newest files, keeps per
+id the row with the latest version time, and writes those buckets once, as a new version.
+The table is the newest complete version of every bucket, so a merge that dies halfway
+changes nothing. The reduction is a ``max_by`` over an ordering of whole rows: commutative,
+associative and idempotent, so batches may arrive in any order and a batch applied twice
+changes nothing. ``max_by`` aggregates map-side, so an id with very many rows does not
+gather them in one task.
+
+Merges into one table run one after another. Older versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.tables import complete_versions, write_kept
+
 MEMBER_COLUMNS = (
     "id", "username", "password", "first_name", "last_name", "mobile", "email", "birthday",
     "created_at", "created_by", "modified_at", "modified_by",
@@ -45,48 +42,36 @@ def _bucket(buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
+def _newest_buckets(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder that holds each bucket's current rows."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    newest = {}
+    for version in complete_versions(spark, table_dir):
+        folders = path(f"{version}/bucket=*")
+        for found in folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders) or []:
+            newest[int(found.getPath().getName().removeprefix("bucket="))] = found.getPath().toString()
+    return newest
 
 
 def current_members(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The merged member table, or None before the first merge."""
-    if not _exists(spark, table_dir):
-        return None
-    return spark.read.parquet(table_dir).drop("bucket").select(*MEMBER_COLUMNS)
+    folders = _newest_buckets(spark, table_dir)
+    return spark.read.parquet(*folders.values()).select(*MEMBER_COLUMNS) if folders else None
 
 
-def merge_members(spark: SparkSession, table_dir: str, changes: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Apply ``changes`` to the member table under ``table_dir``; returns the table."""
-    incoming = changes.select(*MEMBER_COLUMNS).withColumn("bucket", _bucket(buckets))
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+def merge_members(spark: SparkSession, table_dir: str, changes: DataFrame, buckets: int = BUCKETS) -> DataFrame | None:
+    """Apply ``changes`` to the member table under ``table_dir``; returns the table.
+
+    ``buckets`` must stay the same for all merges into one table.
+    """
+    rows = changes.select(*MEMBER_COLUMNS)
+    touched = {r[0] for r in rows.select(_bucket(buckets)).distinct().collect()}
     if not touched:
         return current_members(spark, table_dir)
-    if not _exists(spark, table_dir):
-        # The first merge has no current buckets to read, so it writes the table directly.
-        first = latest_per_key(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets))
-        first.repartition("bucket").write.partitionBy("bucket").parquet(table_dir)
-        return current_members(spark, table_dir)
-    old = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select(*MEMBER_COLUMNS, "bucket")
-    rows = old.unionByName(incoming)
-    merged = latest_per_key(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    staging = f"{table_dir.rstrip('/')}_staging-{uuid.uuid4().hex}"
-    # One shuffle on the bucket, so each bucket is written by one task as one file.
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
-    path, fs = _fs(spark, staging)
-    fs.delete(path, True)
+    held = [folder for bucket, folder in _newest_buckets(spark, table_dir).items() if bucket in touched]
+    if held:
+        rows = rows.unionByName(spark.read.parquet(*held))
+    merged = latest_per_key(rows).withColumn("bucket", _bucket(buckets))
+    # Rebalancing gives a small bucket one file and deals a large one to several tasks.
+    write_kept(merged.hint("rebalance", "bucket"), table_dir, ("bucket",))
     return current_members(spark, table_dir)

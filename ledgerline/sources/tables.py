@@ -50,7 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
-def _complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
+def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the versions under ``table_dir`` that were written to their end, oldest first."""
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/version=*/_SUCCESS")
     found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
@@ -59,15 +60,15 @@ def _complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 def read_kept(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The table that :func:`write_kept` last finished under ``table_dir``, or an empty one."""
-    versions = _complete_versions(spark, table_dir)
+    versions = complete_versions(spark, table_dir)
     return spark.read.schema(schema).parquet(versions[-1]) if versions else spark.createDataFrame([], schema)
 
 
-def write_kept(df: DataFrame, table_dir: str) -> None:
+def write_kept(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the next version of a table that later runs read and replace.
 
     ``df`` may read the version before. Readers see a version once it is complete, so a run
     that dies halfway changes nothing. Old versions stay until someone removes them.
     """
-    number = len(_complete_versions(df.sparkSession, table_dir)) + 1
-    df.write.parquet(f"{table_dir.rstrip('/')}/version={number:09d}-{uuid.uuid4().hex}")
+    number = len(complete_versions(df.sparkSession, table_dir)) + 1
+    df.write.partitionBy(*partition_by).parquet(f"{table_dir.rstrip('/')}/version={number:09d}-{uuid.uuid4().hex}")
