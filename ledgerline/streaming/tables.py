@@ -59,7 +59,7 @@ def update_case_increments(spark: SparkSession, source: str, work_dir: str, file
     def recompute(log: DataFrame) -> DataFrame:
         return increments_of(log.select("area", "date", "cases")).withColumn("bucket", bucket_of("area", AREA_BUCKETS))
 
-    handler = LoggedRecompute(log_dir, result_dir, reduce, recompute)
+    handler = LoggedRecompute(spark, log_dir, result_dir, reduce, recompute)
     run_until_caught_up(_stream(spark, source, CASE_SCHEMA, files_per_batch), handler, checkpoint)
 
 
@@ -99,7 +99,7 @@ def update_daily_active_users(
         .withWatermark("day_ts", lateness)
         .dropDuplicates(["day_ts", "member_id"])
     )
-    run_until_caught_up(pairs, LoggedRecompute(log_dir, result_dir, reduce, recompute), checkpoint)
+    run_until_caught_up(pairs, LoggedRecompute(spark, log_dir, result_dir, reduce, recompute), checkpoint)
 
 
 def daily_active_users_table(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def update_member_spend(
             F.sum("payments").alias("payments"), F.sum("total_spent").cast("decimal(38,2)").alias("total_spent")
         )
 
-    handler = LoggedRecompute(log_dir, result_dir, reduce, recompute)
+    handler = LoggedRecompute(spark, log_dir, result_dir, reduce, recompute)
     run_until_caught_up(_stream(spark, source, PAYMENT_SCHEMA, files_per_batch), handler, checkpoint)
 
 

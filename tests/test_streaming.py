@@ -75,6 +75,17 @@ def test_payment_stream_totals(spark, scratch_dir):
     assert got == {"m1": (2, Decimal("20.00")), "m2": (1, None)}
 
 
+def test_payment_batch_logs_one_file_per_bucket(spark, scratch_dir):
+    src, work = f"{scratch_dir}/src", f"{scratch_dir}/job"
+    rows = spark.range(3000).selectExpr("id", "id AS order_id", "concat('m', id) AS member_id", "CAST(1 AS decimal(38,2)) AS amount", "'completed' AS status")
+    _land(spark, rows, src, 0)
+    st.update_member_spend(spark, f"{src}/*/*.parquet", work)
+    for table in ("log/batch_id=0", "result"):
+        files = {d: len([f for f in os.listdir(f"{work}/{table}/{d}") if f.endswith(".parquet")]) for d in os.listdir(f"{work}/{table}") if d.startswith("bucket=")}
+        assert files == {f"bucket={b}": 1 for b in range(st.MEMBER_BUCKETS)}
+    assert st.member_spend_table(spark, work).count() == 3000
+
+
 def _write(path, text, when):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(text)
