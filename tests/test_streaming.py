@@ -128,6 +128,18 @@ def test_ingest_reordered_refused_and_replayed(spark, scratch_dir):
     assert [os.path.basename(r.file) for r in refused] == ["c.csv"]
 
 
+def test_many_small_files_make_one_batch(spark, scratch_dir):
+    inbox, out = f"{scratch_dir}/inbox", f"{scratch_dir}/out"
+    os.makedirs(inbox)
+    for i in range(20):
+        # A made-up applicant per file, rejected for the mobile number.
+        _write(f"{inbox}/{i}.csv", f"name,email,date_of_birth,mobile_no\nAda {i},a{i}@mail.com,1990-01-01,12\n", dt.datetime(2024, 3, 1, 9, i))
+    ingest.ingest_new_files(spark, inbox, out, f"{scratch_dir}/archive", f"{scratch_dir}/ckpt")
+    assert os.listdir(f"{out}/unsuccessful/20240301/09") == ["batch=0"]
+    rows = ingest.read_outputs(spark, out, "*/*/batch=*").collect()
+    assert sorted(r.name for r in rows) == sorted(f"Ada {i}" for i in range(20))
+
+
 def test_empty_inbox_writes_nothing(spark, scratch_dir):
     inbox = f"{scratch_dir}/inbox"
     os.makedirs(inbox)
