@@ -58,3 +58,19 @@ def test_weights_equal_a_ridge_regression_in_numpy(spark):
         intercept, *weights = np.linalg.lstsq(left, right, rcond=None)[0]
         np.testing.assert_allclose([got[row_id, f].weight for f in FEATURES], weights, atol=1e-9)
         assert abs(got[row_id, "a"].intercept - intercept) < 1e-9
+
+
+def test_copies_are_drawn_per_neighbourhood_not_per_row(spark):
+    quartiles = {f: (1.5, 2.5, 3.5) for f in FEATURES}
+    bins = {f: [{"bin": i, "share": 0.25, "mean": i + 1.0, "stddev": 0.2, "min": i + 0.6, "max": i + 1.4} for i in range(4)] for f in FEATURES}
+    rows = spark.range(3000).selectExpr("id AS row_id", "1.0D + id % 4 AS a", "2.0D AS b", "3.0D + id / 1e6 AS c")
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def a_model(a):
+        scored.add(1)
+        return a
+
+    out = explain_rows(rows, FEATURES, quartiles, bins, lambda: {0: a_model("a"), 1: F.lit(2.5)}, samples=1000)
+    assert out.count() == 3000 * len(FEATURES)
+    assert 0 < scored.value < 3000 * 100
