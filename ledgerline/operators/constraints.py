@@ -223,9 +223,10 @@ def conform_table(df: DataFrame, spec: TableSpec) -> DataFrame:
         if c in given:
             text = _text(given[c])
             why = value_problem(text, t, spec.max_length.get(c))
-            problems.append(F.when(why.isNotNull(), F.struct(F.lit(c).alias("column_name"), text.alias("value"), why.alias("problem"))))
+            problems.append(F.struct(F.lit(c).alias("column_name"), text.alias("value"), why.alias("problem")))
     rest = [F.col(c) for c in df.columns if c not in spec.types]
-    return df.select(*typed, *rest, F.array_compact(F.array(*problems)).cast(f"array<{PROBLEM}>").alias("problems"))
+    found = F.filter(F.array(*problems).cast(f"array<{PROBLEM}>"), lambda p: p["problem"].isNotNull())
+    return df.select(*typed, *rest, found.alias("problems"))
 
 
 def flag_bad_rows(tables: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:

@@ -25,7 +25,9 @@ def parsed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """
     schema = ", ".join(f"{c} string" for c in [*spec.types, BROKEN])
     row = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN})
-    texts = lines.select(F.col("value").alias("line"), row.alias("row")).select("line", F.col(f"row.{spec.key}").alias("row_id"), "row.*")
+    # As a generated column: conditions on the fields are then checked on the parsed row. Otherwise
+    # they are moved below the parsing, and every mention of a field parses the line again.
+    texts = lines.select(F.col("value").alias("line"), F.explode(F.array(row)).alias("row")).select("line", F.col(f"row.{spec.key}").alias("row_id"), "row.*")
     typed = conform_table(texts, spec)
     broken = F.struct(F.lit(None).cast("string").alias("column_name"), F.col("line").alias("value"), F.lit("not an object").alias("problem"))
     whole = F.when(F.col(BROKEN).isNotNull(), F.array(broken.cast(PROBLEM))).otherwise(F.col("problems"))
@@ -42,11 +44,13 @@ def load_exports(spark: SparkSession, folder: str, out_dir: str, specs: Sequence
     """
     reports = []
     for spec in specs:
-        lines = parsed_lines(spark.read.text(f"{folder}/{spec.name}"), spec)
         fits = F.size("problems") == 0
+        # Parsed once for both outputs; a line that fits is needed in its typed form only.
+        lines = parsed_lines(spark.read.text(f"{folder}/{spec.name}"), spec).withColumn("line", F.when(~fits, F.col("line"))).persist()
         lines.where(fits).select(*spec.types).write.parquet(f"{out_dir}/loaded/{spec.name}")
         aside = f"{out_dir}/set_aside/{spec.name}"
         lines.where(~fits).select("line", "row_id", "problems").write.parquet(aside)
+        lines.unpersist()
         misfits = spark.read.parquet(aside).select(F.lit(spec.name).alias("table_name"), "row_id", F.explode("problems").alias("p"))
         reports.append(misfits.select("table_name", "row_id", "p.*"))
     return reduce(DataFrame.unionByName, reports).groupBy("table_name", "row_id", "column_name", "value", "problem").agg(F.count("*").alias("occurrences"))

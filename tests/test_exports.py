@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import conform_table, value_problem
 from ledgerline.operators.shop_schema import ACCOUNT_SPECS, SHOP_SPECS
-from ledgerline.sources.exports import load_exports
+from ledgerline.sources.exports import load_exports, parsed_lines
 from ledgerline.sources.tables import read_table
 from tests.conftest import sf_dir
 
@@ -67,3 +67,10 @@ def test_lines_that_do_not_fit_are_set_aside_unchanged(spark, scratch_dir):
     assert loaded.dtypes == list(SHOP_SPECS[0].types.items())
     assert sorted((r.id, r.name, str(r.created_at)) for r in loaded.collect()) == [(1, "two\nlines", "None"), (2, "", "2024-01-01 10:00:00.500000")]
     assert sorted(r.line for r in spark.read.parquet(f"{scratch_dir}/set_aside/shop_users").collect()) == sorted(bad)
+
+
+def test_a_condition_on_the_fields_does_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([('{"id": "1", "name": "n"}',)], "value string")
+    fitting = parsed_lines(lines, SHOP_SPECS[0]).where(F.size("problems") == 0)
+    assert fitting._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert fitting.count() == 1
