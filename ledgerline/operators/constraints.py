@@ -229,25 +229,16 @@ def conform_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*typed, *rest, found.alias("problems"))
 
 
-def flag_bad_rows(tables: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
-    """The table with ``_violates``: true when the row breaks any rule of ``spec``."""
-    df = tables[spec.name]
-    bad = F.lit(False)
-    for c in spec.required:
-        if c in df.columns:
-            bad = bad | F.col(c).isNull()
-    for _, _, broken, _ in _limit_checks(spec, df):
-        bad = bad | F.coalesce(broken, F.lit(False))
-    dup = duplicate_keys(df, spec).select(F.col("key_value").alias("_dup_key"), F.lit(True).alias("_dup"))
-    out = df.join(dup, _text(F.col(spec.key)).eqNullSafe(F.col("_dup_key")), "left").drop("_dup_key")
-    bad = bad | F.coalesce(F.col("_dup"), F.lit(False))
-    for i, (column, parent) in enumerate(spec.references):
-        if parent in tables and column in df.columns:
-            keys = _parent_keys(tables[parent]).distinct().withColumn(f"_ok{i}", F.lit(True))
-            out = out.join(keys, F.col(column) == F.col("_parent"), "left").drop("_parent")
-            bad = bad | (F.col(column).isNotNull() & F.col(f"_ok{i}").isNull())
-    helper = [c for c in out.columns if c.startswith("_ok") or c == "_dup"]
-    return out.withColumn("_violates", bad).drop(*helper)
+def flag_bad_rows(df: DataFrame, spec: TableSpec, violations: DataFrame) -> DataFrame:
+    """The table with ``_violates``: true when the row breaks any rule of ``spec``.
+
+    ``violations`` is the report of :func:`all_violations`. Its row ids tell all: rows that
+    share an id, or have none, break a rule themselves. So the table is matched once,
+    whatever the number of its references.
+    """
+    bad = violations.where(F.col("table_name") == spec.name).select(F.col("row_id").alias("_bad_id")).distinct().withColumn("_violates", F.lit(True))
+    flagged = df.join(bad, _text(F.col(spec.key)).eqNullSafe(F.col("_bad_id")), "left").drop("_bad_id")
+    return flagged.withColumn("_violates", F.coalesce("_violates", F.lit(False)))
 
 
 def audit(tables: Mapping[str, DataFrame], out_dir: str, specs=SHOP_SPECS) -> DataFrame:
@@ -258,10 +249,11 @@ def audit(tables: Mapping[str, DataFrame], out_dir: str, specs=SHOP_SPECS) -> Da
     each row lands in exactly one of the two. Returns the report read back.
     """
     all_violations(tables, specs).write.mode("overwrite").parquet(f"{out_dir}/violations")
+    violations = next(iter(tables.values())).sparkSession.read.parquet(f"{out_dir}/violations")
     for spec in specs:
         if spec.name not in tables:
             continue
-        flagged = flag_bad_rows(tables, spec).persist()
+        flagged = flag_bad_rows(tables[spec.name], spec, violations).persist()
         flagged.where(F.col("_violates")).drop("_violates").write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/{spec.name}"
         )
@@ -269,4 +261,4 @@ def audit(tables: Mapping[str, DataFrame], out_dir: str, specs=SHOP_SPECS) -> Da
             f"{out_dir}/clean/{spec.name}"
         )
         flagged.unpersist()
-    return next(iter(tables.values())).sparkSession.read.parquet(f"{out_dir}/violations")
+    return violations

@@ -68,3 +68,16 @@ def test_planted_violations(spark):
 def test_tables_are_read_a_few_times_at_most(spark, query, reads):
     plan = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(cons.SHOP_SPECS) <= plan.count("Relation [") <= reads * len(cons.SHOP_SPECS)
+
+
+def test_bad_rows_are_found_with_one_join(spark):
+    # Made-up products: 1 is fine, 2 lacks a parent, 3 is there twice, one has no id.
+    rows = [(1, 5, 5, 5), (2, 6, 5, 5), (3, 5, 5, 5), (3, 5, 5, 5), (None, 5, 5, 5)]
+    products = spark.createDataFrame(rows, "id long, category_id long, created_by long, modified_by long")
+    parents = spark.createDataFrame([(5, "p")], "id long, name string")
+    spec = next(s for s in cons.SHOP_SPECS if s.name == "products")
+    report = cons.all_violations({"products": products, "product_categories": parents, "shop_users": parents}).collect()
+    report = spark.createDataFrame(report, "table_name string, row_id string, column_name string, rule string, value string, occurrences long")
+    flagged = cons.flag_bad_rows(products, spec, report)
+    assert flagged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert sorted((r.id or 0, r._violates) for r in flagged.collect()) == [(0, True), (1, False), (2, True), (3, True), (3, True)]
