@@ -219,3 +219,20 @@ def test_adaboost_splits_at_a_rare_value_and_keeps_large_labels(spark):
     rows += [(2000, 1500, 0.0, 1.0, 1.0, 1.0, 1.0, True, True), (2001, 0, 2.0, 1.0, 1.0, 1.0, 1.0, True, True)]
     got = {r.eval_id: r.prediction for r in clf.adaboost(spark.createDataFrame(rows, SCHEMA), rounds=3).collect()}
     assert got == {2000: 1500, 2001: 0}
+
+
+def test_bootstrapped_trees_do_not_depend_on_partitions(spark):
+    df, _ = make(spark, n=400, seed=21)
+    dealt = [df.coalesce(1), df.repartition(7, "eval_id")]
+    one, many = ({r.eval_id: r.prediction for r in clf.bagged_trees(part, trees=3).collect()} for part in dealt)
+    assert one == many
+
+
+def test_equal_cars_are_fitted_once_and_drawn_as_often_as_their_rows(spark):
+    rows = [(i, i % 2, float(i % 2), 1.0, 1.0, 1.0, 1.0, False, True) for i in range(3000)]
+    cars = clf.distinct_cars(spark.createDataFrame(rows, SCHEMA), "label")
+    assert cars.rdd.getNumPartitions() == 1
+    assert [(r.label, r.cars) for r in cars.orderBy("label").collect()] == [(0, 1500.0), (1, 1500.0)]
+    draws = np.array([r[-50:] for r in clf.bootstrap_draws(cars, 50, seed=4).collect()])
+    # Poisson(1500): the mean of 100 draws stays within 5 of its deviations of 3.9, single draws within 6 of 38.7.
+    assert abs(draws.mean() - 1500) < 20 and abs(draws - 1500).max() < 233 and draws.std() > 20
